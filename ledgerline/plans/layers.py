@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from ledgerline.operators.clean import clean_lines, quarantine_from_tagged, silver_from_tagged
 from ledgerline.operators.deliveries import current_lines
+from ledgerline.operators.merge import upsert_gold
+from ledgerline.operators.reports import returns_of
 
 
 @dataclass
@@ -26,3 +28,19 @@ def clean_raw(raw: DataFrame) -> CleanResult:
     """
     tagged, cells = clean_lines(current_lines(raw))
     return CleanResult(tagged, cells, silver_from_tagged(tagged, cells), quarantine_from_tagged(tagged, cells))
+
+
+@dataclass
+class Layers:
+    silver: DataFrame
+    quarantine: DataFrame
+    gold: DataFrame
+    returns: DataFrame
+    prior: DataFrame
+
+
+def build_layers(raw: DataFrame, prior: DataFrame) -> Layers:
+    """All four layers of one load, lazily: silver, quarantine, upserted gold, returns."""
+    cleaned = clean_raw(raw)
+    gold = upsert_gold(prior, cleaned.silver)
+    return Layers(cleaned.silver, cleaned.quarantine, gold, returns_of(cleaned.quarantine), prior)
