@@ -14,8 +14,11 @@ from ledgerline.plans.layers import Layers, build_layers, clean_raw
 from ledgerline.sources.tables import read_table
 
 
-def layers_of(spark: SparkSession, tables_dir: str) -> Layers:
-    return build_layers(read_table(spark, tables_dir, "raw_sales"), read_table(spark, tables_dir, "fact_sales_prior"))
+def layers_of(spark: SparkSession, tables_dir: str, shared: bool = False) -> Layers:
+    """The load's layers; ``shared`` writes the tagged lines once for jobs that
+    read several layers."""
+    return build_layers(read_table(spark, tables_dir, "raw_sales"), read_table(spark, tables_dir, "fact_sales_prior"),
+                        spark if shared else None)
 
 
 def gold_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,12 +34,12 @@ def last_row_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_merge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = layers_of(spark, tables_dir)
+    layers = layers_of(spark, tables_dir, shared=True)
     return M.merge_audit(layers.prior, layers.silver)
 
 
 def touched_gold_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = layers_of(spark, tables_dir)
+    layers = layers_of(spark, tables_dir, shared=True)
     return M.touched_dates(layers.prior, layers.silver, layers.gold)
 
 
@@ -118,7 +121,7 @@ def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overall_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = layers_of(spark, tables_dir)
+    layers = layers_of(spark, tables_dir, shared=True)
     return R.overall_metrics(layers.gold, layers.quarantine)
 
 

@@ -62,7 +62,7 @@ def area_group_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rate_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = clean_raw(read_table(spark, tables_dir, "raw_sales"))
+    layers = clean_raw(read_table(spark, tables_dir, "raw_sales"), spark)
     per_file = layer_line_counts(layers.silver, layers.quarantine)
     files = layers.tagged.select("source_file").distinct()
     per_file = files.join(per_file, "source_file", "left").select(
@@ -75,7 +75,7 @@ def quarantine_rate_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_rate_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "raw_sales")
-    layers = clean_raw(raw)
+    layers = clean_raw(raw, spark)
     lines = layers.tagged.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines_kept"))
     before = current_lines(raw).groupBy("source_file").agg(F.count_distinct("line_no").alias("lines"))
     repeats = order_id_losers(valid_lines(layers.tagged)).groupBy("source_file").agg(F.count(F.lit(1)).alias("id_repeats"))
@@ -156,7 +156,7 @@ def redelivered_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = layers_of(spark, tables_dir)
+    layers = layers_of(spark, tables_dir, shared=True)
     return MON.layer_metrics(layers.silver, layers.quarantine, layers.gold, layers.returns)
 
 
@@ -167,7 +167,7 @@ def default_run_date(raw: DataFrame) -> dt.date:
 
 
 def trend_snapshot(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
-    layers = layers_of(spark, tables_dir)
+    layers = layers_of(spark, tables_dir, shared=True)
     run_date = run_date or default_run_date(read_table(spark, tables_dir, "raw_sales"))
     return MON.trend_snapshot(layers.gold, layers.quarantine, run_date)
 
@@ -182,17 +182,17 @@ def trend_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_quarantine_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = clean_raw(read_table(spark, tables_dir, "raw_sales"))
+    layers = clean_raw(read_table(spark, tables_dir, "raw_sales"), spark)
     return MON.daily_quarantine_rate(layers.silver, layers.quarantine)
 
 
 def quarantine_rate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = clean_raw(read_table(spark, tables_dir, "raw_sales"))
+    layers = clean_raw(read_table(spark, tables_dir, "raw_sales"), spark)
     return MON.rate_anomalies(layers.silver, layers.quarantine)
 
 
 def trend_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = layers_of(spark, tables_dir)
+    layers = layers_of(spark, tables_dir, shared=True)
     snaps = MON.backfilled_snapshots(layers.prior, layers.silver, layers.quarantine)
     return MON.append_if_absent(read_table(spark, tables_dir, "trend_history"), snaps)
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.clean import clean_lines, quarantine_from_tagged, silver_from_tagged
 from ledgerline.operators.deliveries import current_lines
 from ledgerline.operators.merge import upsert_gold
 from ledgerline.operators.reports import returns_of
+from ledgerline.session import materialize
 
 
 @dataclass
@@ -20,13 +21,16 @@ class CleanResult:
     quarantine: DataFrame
 
 
-def clean_raw(raw: DataFrame) -> CleanResult:
+def clean_raw(raw: DataFrame, spark: SparkSession | None = None) -> CleanResult:
     """Silver and quarantine of the accepted files' latest deliveries.
 
-    Both layers derive from one tagged-line DataFrame; callers that act on
-    both persist ``tagged`` (or write the layers) so the shuffle runs once.
+    Both layers derive from one tagged-line DataFrame.  When ``spark`` is
+    given, the tagged lines are written once to the shared folder so that
+    jobs using several layers do not repeat the cleaning shuffles.
     """
     tagged, cells = clean_lines(current_lines(raw))
+    if spark is not None:
+        tagged = materialize(spark, tagged, "tagged-lines")
     return CleanResult(tagged, cells, silver_from_tagged(tagged, cells), quarantine_from_tagged(tagged, cells))
 
 
@@ -39,8 +43,11 @@ class Layers:
     prior: DataFrame
 
 
-def build_layers(raw: DataFrame, prior: DataFrame) -> Layers:
-    """All four layers of one load, lazily: silver, quarantine, upserted gold, returns."""
-    cleaned = clean_raw(raw)
+def build_layers(raw: DataFrame, prior: DataFrame, spark: SparkSession | None = None) -> Layers:
+    """All four layers of one load: silver, quarantine, upserted gold, returns.
+
+    With ``spark`` given the tagged lines are materialised once (see ``clean_raw``).
+    """
+    cleaned = clean_raw(raw, spark)
     gold = upsert_gold(prior, cleaned.silver)
     return Layers(cleaned.silver, cleaned.quarantine, gold, returns_of(cleaned.quarantine), prior)

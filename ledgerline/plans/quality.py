@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from ledgerline.functions.cells import is_missing
 from ledgerline.operators import checks as C
 from ledgerline.operators.contracts import (
-    GOLD_CONTRACT, SILVER_CONTRACT, Contract, coercion_checks, contract_report, contract_summary,
-    duplicate_key_rows,
+    GOLD_CONTRACT, SILVER_CONTRACT, Contract, coercion_checks, contract_findings, contract_report,
+    duplicate_key_rows, summarize_findings,
 )
-from ledgerline.operators.deliveries import current_lines
 from ledgerline.operators.merge import GOLD_KEY
 from ledgerline.plans.gold import layers_of
 from ledgerline.plans.layers import clean_raw
+from ledgerline.session import materialize
 from ledgerline.sources.tables import read_table
 
 
@@ -51,14 +51,12 @@ def validate_silver_layer(silver: DataFrame, files: DataFrame, contract: Contrac
 
 
 def validate_gold_layer(spark: SparkSession, gold: DataFrame, contract: Contract = GOLD_CONTRACT) -> DataFrame:
-    report = contract_report(spark, gold, contract)
-    counts = report.groupBy().agg(
-        F.max(F.when(F.col("item") == "rows", F.col("value"))).alias("gold_rows"),
-        F.coalesce(F.max(F.when(F.col("item") == "pk_duplicates", F.col("value"))), F.lit(0)).cast("long").alias("pk_duplicates"),
-    )
-    return counts.crossJoin(contract_summary(report)).select(
-        "gold_rows", "pk_duplicates", F.col("errors").cast("long"), "error_samples"
-    )
+    """One row: gold_rows, pk_duplicates, errors and the first ten messages."""
+    findings = contract_findings(gold, contract)
+    values = {item: value for item, value, _ in findings if item != "error"}
+    errors, samples = summarize_findings(findings)
+    schema = "gold_rows bigint, pk_duplicates bigint, errors bigint, error_samples array<string>"
+    return spark.createDataFrame([(values["rows"], values.get("pk_duplicates", 0), errors, samples)], schema)
 
 
 def enforce_gold(summary: DataFrame) -> None:
@@ -69,13 +67,15 @@ def enforce_gold(summary: DataFrame) -> None:
 
 def validate_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "raw_sales")
-    silver = clean_raw(raw).silver
-    files = current_lines(raw).select("source_file").distinct()
+    cleaned = clean_raw(raw, spark)
+    silver = materialize(spark, cleaned.silver, "silver")
+    files = cleaned.tagged.select("source_file").distinct()
     return validate_silver_layer(silver, files)
 
 
 def validate_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate_gold_layer(spark, layers_of(spark, tables_dir).gold)
+    gold = materialize(spark, layers_of(spark, tables_dir).gold, "gold-for-validation")
+    return validate_gold_layer(spark, gold)
 
 
 def contract_validation(spark: SparkSession, tables_dir: str, contract: Contract = GOLD_CONTRACT) -> DataFrame:
@@ -118,13 +118,15 @@ def date_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rate_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = layers_of(spark, tables_dir)
+    layers = layers_of(spark, tables_dir, shared=True)
     return C.quarantine_rate_gate(layers.gold, layers.quarantine)
 
 
 def gold_check_suite(spark: SparkSession, gold: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """The gold gates in one report: (check_name, value, passed) per check."""
-    gold = gold.persist()
+    """The gold gates in one report: (check_name, value, passed) per check.
+
+    Gold feeds six checks, so it is written once and the checks read it."""
+    gold = materialize(spark, gold, "gold-for-checks")
     shape = C.fact_shape("gold", gold.columns)
     sources = [
         C.row_count_check(gold).select(F.col("row_count").alias("rc"), F.col("passed").alias("rc_ok")),
@@ -153,7 +155,7 @@ def enforce_suite(report: DataFrame) -> None:
 
 
 def quality_check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = layers_of(spark, tables_dir)
+    layers = layers_of(spark, tables_dir, shared=True)
     return gold_check_suite(spark, layers.gold, layers.quarantine)
 
 

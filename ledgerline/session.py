@@ -44,3 +44,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     df = df.persist()
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh table in the shared folder and read it back.
+
+    Used where several branches of one job consume the same intermediate
+    result: they then read the written table instead of each recomputing it,
+    and the lineage is cut, so a lost executor does not replay the whole plan.
+    """
+    path = new_run_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
