@@ -32,3 +32,16 @@ def is_missing(c: Column, tokens=MISSING_TOKENS) -> Column:
 def is_blank(c: Column) -> Column:
     """True when the text holds only Unicode white space (tab and U+3000 included)."""
     return c.rlike(r"(?U)^\s*$")
+
+
+def missing_token_code(c: Column, tokens=MISSING_TOKENS) -> Column:
+    """Which missing token a cell holds: 0 for null, i for ``tokens[i - 1]``,
+    -1 when the cell has a real value."""
+    pos = F.array_position(F.array(*[F.lit(t) for t in tokens]), c).cast("int")
+    return F.when(c.isNull(), F.lit(0)).when(pos > 0, pos).otherwise(F.lit(-1))
+
+
+def delivered_text(normalised: Column, code: Column, tokens=MISSING_TOKENS) -> Column:
+    """The delivered cell text back from its normalised value and token code."""
+    token = F.element_at(F.array(*[F.lit(t) for t in tokens]), F.greatest(code, F.lit(1)))
+    return F.when(code == -1, normalised).when(code > 0, token)

@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.cells import EXPECTED_COLUMNS, missing_to_null
+from ledgerline.functions.cells import EXPECTED_COLUMNS, delivered_text, missing_to_null, missing_token_code
 from ledgerline.functions.dates import parse_date8
 from ledgerline.functions.files import file_day
 from ledgerline.functions.numbers import parse_number, truncate_to_long
@@ -60,18 +60,25 @@ def drop_exact_copies(lines: DataFrame, cells: list[str]) -> DataFrame:
     fall in the same group, so they collapse here too.  The output carries the
     normalised cells as columns and the delivered text of the kept line in the
     struct ``delivered``.
+
+    The delivered text differs from the normalised cell only by which missing
+    token was used, so each cell carries a small token code and the aggregate
+    keeps ``min(line_no)`` and, per cell, the code of that line (``min_by``).
+    All buffers are fixed-width, so Spark runs a codegen hash aggregate with a
+    map-side partial phase.
     """
     normalised = lines.select(
         *META_COLUMNS,
-        F.struct(*[F.col(c) for c in cells]).alias("delivered"),
+        *[missing_token_code(F.col(c)).alias(f"_code_{c}") for c in cells],
         *[missing_to_null(F.col(c)).alias(c) for c in cells],
     )
     first = normalised.groupBy("source_file", "delivered_at", *cells).agg(
-        F.min(F.struct("line_no", "delivered")).alias("_first")
+        F.min("line_no").alias("line_no"),
+        *[F.min_by(f"_code_{c}", "line_no").alias(f"_code_{c}") for c in cells],
     )
     return first.select(
-        "source_file", "delivered_at", F.col("_first.line_no").alias("line_no"),
-        *cells, F.col("_first.delivered").alias("delivered"),
+        "source_file", "delivered_at", "line_no", *cells,
+        F.struct(*[delivered_text(F.col(c), F.col(f"_code_{c}")).alias(c) for c in cells]).alias("delivered"),
     )
 
 
