@@ -196,3 +196,15 @@ def trend_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     snaps = MON.backfilled_snapshots(layers.prior, layers.silver, layers.quarantine)
     return MON.append_if_absent(read_table(spark, tables_dir, "trend_history"), snaps)
 
+
+
+def off_catalog_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.off_catalog_sales(_silver(spark, tables_dir), read_table(spark, tables_dir, "products"))
+
+
+def price_vs_list_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.price_vs_list(_silver(spark, tables_dir), read_table(spark, tables_dir, "products"))
+
+
+def area_before_opening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.area_before_opening(_silver(spark, tables_dir), read_table(spark, tables_dir, "geo_areas"))

@@ -161,3 +161,21 @@ fmt AS (SELECT run_date, good + bad AS total, good, bad,
    FROM snap)
 SELECT run_date, total, good, bad, rate FROM trend_history
 UNION ALL SELECT * FROM fmt WHERE run_date NOT IN (SELECT run_date FROM trend_history)"""
+
+OFF_CATALOG_SQL = f"""WITH {CLEAN_CTES}
+SELECT s.product_id, date_trunc('month', s.order_date)::DATE AS month,
+       CASE WHEN s.order_date < p.launched_on THEN 'before_launch' ELSE 'after_discontinuation' END AS status,
+       count(*) AS lines, sum(s.revenue_jpy) AS revenue_jpy
+FROM silver s JOIN products p ON s.product_id = p.product_id
+WHERE s.order_date < p.launched_on OR (p.discontinued_on IS NOT NULL AND s.order_date > p.discontinued_on)
+GROUP BY 1, 2, 3"""
+
+PRICE_VS_LIST_SQL = f"""WITH {CLEAN_CTES}
+SELECT s.product_id, any_value(p.list_price_jpy) AS list_price_jpy, count(*) AS lines,
+       count(*) FILTER (WHERE abs(s.unit_price - p.list_price_jpy) > 0.5 * p.list_price_jpy) AS deviating_lines,
+       count(*) FILTER (WHERE abs(s.unit_price - p.list_price_jpy) > 0.5 * p.list_price_jpy) / count(*) AS deviating_share
+FROM silver s JOIN products p ON s.product_id = p.product_id GROUP BY s.product_id"""
+
+AREA_BEFORE_OPENING_SQL = f"""WITH {CLEAN_CTES}
+SELECT s.geo_id, g.opened_on, count(*) AS lines, min(s.order_date) AS first_date, max(s.order_date) AS last_date
+FROM silver s JOIN geo_areas g ON s.geo_id = g.geo_id WHERE s.order_date < g.opened_on GROUP BY 1, 2"""
