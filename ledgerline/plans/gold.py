@@ -82,6 +82,34 @@ def legacy_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("yyyymmdd", "store_id", "product_id", "units", "price", "revenue_jpy", "line_id")
 
 
+# Date-like columns written as YYYYMMDD text when they are text.
+EIGHT_DIGIT_COLUMNS = ("date_id", "updated_at", "processed_at", "yyyymmdd")
+
+
+def date_sort_key(df: DataFrame, col: str):
+    """A sortable timestamp for a date-like column, null when unparseable.
+
+    Dates and timestamps sort as they are; numbers in a column named ``ts``
+    are epoch milliseconds when the column's maximum exceeds 1e12, else epoch
+    seconds; YYYYMMDD-style columns parse strictly; other text goes through
+    strict YYYYMMDD first and then Spark's default timestamp parsing.
+    """
+    dtype = df.schema[col].dataType
+    c = F.col(col)
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return c.cast("timestamp")
+    if isinstance(dtype, T.NumericType):
+        if col.lower() == "ts":
+            top = df.agg(F.max(c)).first()[0]  # one number
+            millis = top is not None and top > 1e12
+            return F.timestamp_millis(c.cast("long")) if millis else F.timestamp_seconds(c.cast("long"))
+        return parse_date8(c.cast("string")).cast("timestamp")
+    strict = parse_date8(c.cast("string")).cast("timestamp")
+    if col.lower() in EIGHT_DIGIT_COLUMNS:
+        return strict
+    return F.coalesce(strict, F.try_to_timestamp(c.cast("string")))
+
+
 def sort_by_first_date(df: DataFrame, tie_columns: list[str]) -> DataFrame:
     """All rows in order of the first date-like column (unparseable last), then
     ``tie_columns``, numbered 1.. as ``position``.
@@ -92,7 +120,7 @@ def sort_by_first_date(df: DataFrame, tie_columns: list[str]) -> DataFrame:
     date_col = K.first_present(df.columns, K.SORT_DATE_CANDIDATES)
     order = []
     if date_col is not None:
-        order.append(parse_date8(F.col(date_col).cast("string")).asc_nulls_last())
+        order.append(date_sort_key(df, date_col).asc_nulls_last())
     order += [F.col(c).asc_nulls_last() for c in tie_columns]
     ordered = df.orderBy(*order)
     fields = ordered.schema.fields

@@ -157,3 +157,12 @@ def test_check_suite_shape(spark):
     assert set(rows) == {"row_count_check", "fact_shape_check", "non_negative_revenue", "key_surplus_count",
                          "date_parse_rate", "date_range_check", "quarantine_rate_gate"}
     assert F is not None
+
+
+def test_epoch_ts_units_follow_the_column_maximum(spark):
+    from ledgerline.plans.gold import date_sort_key
+    ms = spark.createDataFrame([(1_700_000_000_000, "b"), (1_600_000_000_000, "a")], "ts long, k string")
+    s = spark.createDataFrame([(1_700_000_000, "b"), (1_600_000_000, "a")], "ts long, k string")
+    for df in (ms, s):
+        got = df.select(date_sort_key(df, "ts").alias("t")).orderBy("t").collect()
+        assert got[0].t.year == 2020 and got[1].t.year == 2023
