@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning jobs, used as an
+"""Expected results, as DuckDB SQL, of the cleaning jobs, used as an
 independent statement of their results in tests.
 
 Each constant is a full query over tables registered under their own names.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the gold jobs and the reports over gold."""
+"""Expected results, as DuckDB SQL, of the gold jobs and the reports over gold."""
 
 from ledgerline.plans.cleaning_sql import CLEAN_CTES
 

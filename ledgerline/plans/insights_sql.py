@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analytics, delivery and monitoring jobs."""
+"""Expected results, as DuckDB SQL, of the analytics, delivery and monitoring jobs."""
 
 from ledgerline.plans.cleaning_sql import CLEAN_CTES, FILE_DAY, _CELLS, _TOKENS
 from ledgerline.plans.gold_sql import GOLD_CTES

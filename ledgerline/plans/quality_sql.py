@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the validation and quality-gate jobs."""
+"""Expected results, as DuckDB SQL, of the validation and quality-gate jobs."""
 
 from ledgerline.plans.cleaning_sql import _TOKENS, _date8, _num
 from ledgerline.plans.gold_sql import GOLD_CTES
