@@ -30,7 +30,7 @@ def approx_revenue_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AP.heavy_hitters(_silver(spark, tables_dir), "product_id")
+    return AP.heavy_hitters(spark, _silver(spark, tables_dir), "product_id")
 
 
 def quarantine_review_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.02,
