@@ -11,7 +11,6 @@ from ledgerline.operators.contracts import (
     GOLD_CONTRACT, SILVER_CONTRACT, Contract, coercion_checks, contract_findings, contract_report,
     duplicate_key_rows, summarize_findings,
 )
-from ledgerline.operators.merge import GOLD_KEY
 from ledgerline.plans.gold import layers_of
 from ledgerline.plans.layers import clean_raw
 from ledgerline.session import materialize

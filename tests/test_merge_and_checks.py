@@ -1,14 +1,14 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.operators import checks as C
 from ledgerline.operators import keys as K
 from ledgerline.operators.merge import last_row_per_key, merge_audit, upsert_gold
 from ledgerline.operators.monitor import append_if_absent, trend_snapshot
-from ledgerline.plans.gold import sort_by_first_date, upsert_by_resolved_key
+from ledgerline.plans.gold import date_sort_key, sort_by_first_date, upsert_by_resolved_key
 from ledgerline.plans.layers import clean_raw
+from ledgerline.plans.quality import gold_check_suite
 from tests.fixtures import GOLD_SCHEMA, GOLDEN_LINES, raw_frame, raw_rows
 
 D1 = dt.date(2025, 1, 1)
@@ -149,18 +149,15 @@ def test_check_suite_shape(spark):
     silver = golden_silver(spark)
     gold = last_row_per_key(silver)
     q = clean_raw(raw_frame(spark, raw_rows(GOLDEN_LINES))).quarantine
-    from ledgerline.plans.quality import gold_check_suite
     rows = {r.check_name: r for r in gold_check_suite(spark, gold, q).collect()}
     assert rows["row_count_check"].passed is False  # seven rows, below the minimum of ten
     assert rows["quarantine_rate_gate"].value == pytest.approx(46.2)
     assert rows["key_surplus_count"].passed is True
     assert set(rows) == {"row_count_check", "fact_shape_check", "non_negative_revenue", "key_surplus_count",
                          "date_parse_rate", "date_range_check", "quarantine_rate_gate"}
-    assert F is not None
 
 
 def test_epoch_ts_units_follow_the_column_maximum(spark):
-    from ledgerline.plans.gold import date_sort_key
     ms = spark.createDataFrame([(1_700_000_000_000, "b"), (1_600_000_000_000, "a")], "ts long, k string")
     s = spark.createDataFrame([(1_700_000_000, "b"), (1_600_000_000, "a")], "ts long, k string")
     for df in (ms, s):
