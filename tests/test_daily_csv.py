@@ -52,3 +52,21 @@ def test_line_numbers_across_splits(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(got) == 20000
     assert all(r.order_id == f"O{r.line_no - 1}" for r in got)
+
+
+def test_typed_csv_and_union_readers(spark, scratch):
+    from ledgerline.sources.tables import read_csv_typed, read_union
+
+    empty = read_csv_typed(spark, os.path.join(scratch, "nothing", "*.csv"), "product_id string, n long")
+    assert empty.count() == 0 and empty.columns == ["product_id", "n"]
+    folder = os.path.join(scratch, "q")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("product_id,n\nP1,3\nP2,4\n")
+    typed = read_csv_typed(spark, os.path.join(folder, "*.csv"), "product_id string, n long")
+    assert dict(typed.dtypes)["n"] == "int" and typed.count() == 2
+    a, b = os.path.join(scratch, "t1"), os.path.join(scratch, "t2")
+    spark.createDataFrame([(1, "x")], "k long, a string").write.parquet(a)
+    spark.createDataFrame([(2, 5.0)], "k long, b double").write.parquet(b)
+    both = read_union(spark, [a, b, os.path.join(scratch, "missing")])
+    assert sorted(both.columns) == ["a", "b", "k"] and both.count() == 2
