@@ -40,10 +40,13 @@ def quarantine_review_sample(spark: SparkSession, tables_dir: str, fraction: flo
 
 
 def labelled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reviewed raw lines with their latest usable verdict."""
-    raw = unique_stored_lines(read_table(spark, tables_dir, "raw_sales"))
+    """Reviewed raw lines with their latest usable verdict.
+
+    The reviews are joined first (they cover a small share of the lines), so
+    only matched lines are de-duplicated, never the whole raw table."""
+    raw = read_table(spark, tables_dir, "raw_sales")
     verdicts = CL.latest_verdicts(read_table(spark, tables_dir, "line_reviews"))
-    return raw.join(verdicts, ["source_file", "delivered_at", "line_no"])
+    return unique_stored_lines(raw.join(verdicts, ["source_file", "delivered_at", "line_no"]))
 
 
 def negative_quantity_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
