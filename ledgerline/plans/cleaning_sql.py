@@ -28,6 +28,12 @@ def _date8(c: str) -> str:
             f"THEN try_strptime({c}, '%Y%m%d')::DATE END")
 
 
+_REASONS = f"""concat_ws(',',
+    CASE WHEN d8 IS NULL THEN 'bad_date' END,
+    CASE WHEN n_geo_id IS NULL OR regexp_full_match(n_geo_id, '{_WS}*') THEN 'missing_geo' END,
+    CASE WHEN n_quantity IS NOT NULL AND coalesce(qty_num <= 0, true) THEN 'neg_or_zero_qty' END,
+    CASE WHEN n_unit_price IS NOT NULL AND coalesce(price_num <= 0, true) THEN 'neg_or_zero_price' END)"""
+
 FILE_DAY = _date8("regexp_extract(source_file, '(^|/)sales_([0-9]{8})\\.csv$', 2)")
 
 CLEAN_CTES = f"""
@@ -48,13 +54,14 @@ parsed AS (
   SELECT *, {_date8("n_order_date")} AS d8, {_num("n_quantity")} AS qty_num, {_num("n_unit_price")} AS price_num
   FROM kept),
 tagged AS (
-  SELECT *, concat_ws(',',
-    CASE WHEN d8 IS NULL THEN 'bad_date' END,
-    CASE WHEN n_geo_id IS NULL OR regexp_full_match(n_geo_id, '{_WS}*') THEN 'missing_geo' END,
-    CASE WHEN n_quantity IS NOT NULL AND coalesce(qty_num <= 0, true) THEN 'neg_or_zero_qty' END,
-    CASE WHEN n_unit_price IS NOT NULL AND coalesce(price_num <= 0, true) THEN 'neg_or_zero_price' END
-  ) AS reasons
+  SELECT *, {_REASONS} AS reasons
   FROM parsed),
+all_parsed AS (
+  SELECT *, {_date8("n_order_date")} AS d8, {_num("n_quantity")} AS qty_num, {_num("n_unit_price")} AS price_num
+  FROM normed),
+all_tagged AS (
+  SELECT *, {_REASONS} AS reasons
+  FROM all_parsed),
 silver AS (
   SELECT source_file, line_no, n_order_id AS order_id, d8 AS order_date, n_geo_id AS geo_id,
          n_product_id AS product_id,
@@ -73,7 +80,7 @@ SILVER_ROWS_SQL = f"WITH {CLEAN_CTES} SELECT * FROM silver"
 
 QUARANTINE_ROWS_SQL = f"WITH {CLEAN_CTES} SELECT * FROM quarantine"
 
-REASON_TAGS_SQL = f"WITH {CLEAN_CTES} SELECT source_file, line_no, reasons FROM tagged"
+REASON_TAGS_SQL = f"WITH {CLEAN_CTES} SELECT DISTINCT source_file, line_no, reasons FROM all_tagged"
 
 CONFORMED_LINES_SQL = f"""WITH {CLEAN_CTES}
 SELECT DISTINCT source_file, line_no, {", ".join(_CELLS)} FROM cur"""
