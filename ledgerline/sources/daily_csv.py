@@ -37,24 +37,34 @@ def _numbered_lines(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     )
 
 
-def read_daily_csv(spark: SparkSession, folder: str, glob: str = "*.csv", sep: str = ",") -> DataFrame:
+def _parsed(df: DataFrame, sep: str, width: int) -> DataFrame:
+    """Adds ``cells``: the line parsed once by Spark's CSV parser (quotes
+    honoured) as an array of ``width`` text cells, null beyond the line's end."""
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    parsed = df.withColumn("_rec", F.from_csv(F.col("value"), schema, {"sep": sep, "mode": "PERMISSIVE"}))
+    return parsed.withColumn("cells", F.array(*[F.col(f"_rec.c{i}") for i in range(width)])).drop("_rec")
+
+
+def read_daily_csv(spark: SparkSession, folder: str, glob: str = "*.csv", sep: str = ",",
+                   max_columns: int = 24) -> DataFrame:
     """Accepted daily files (``sales_YYYYMMDD.csv``) under ``folder`` as raw lines.
 
-    Cells are split on ``sep`` (no quoting inside cells); a cell beyond the
-    header's length is dropped and a missing one is null.  Extra header
-    columns are kept beside the expected ones, by name.
+    Each line is parsed as one CSV record (quoted cells may hold the
+    separator; a record must not span lines); a cell missing from a short line
+    is null.  Extra header columns are kept beside the expected ones, by name.
     """
-    lines = _numbered_lines(spark, folder, glob).filter(F.col("path").rlike(DAILY_FILE_PATTERN))
-    cells = F.split(F.col("value"), sep, -1)
+    lines = _parsed(_numbered_lines(spark, folder, glob).filter(F.col("path").rlike(DAILY_FILE_PATTERN)),
+                    sep, max_columns)
     headers = broadcast_if_small(
-        lines.filter(F.col("file_line") == 1).select("path", F.split(F.col("value"), sep, -1).alias("header")))
+        lines.filter(F.col("file_line") == 1).select(
+            "path", F.filter(F.col("cells"), lambda h: h.isNotNull()).alias("header")))
     names = [r[0] for r in headers.select(F.explode("header")).distinct().collect()]  # bounded by header widths
     extras = sorted(n for n in names if n not in EXPECTED_COLUMNS)
     data = lines.filter(F.col("file_line") > 1).join(headers, "path")
 
     def cell(name):
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        return F.when(pos > 0, F.element_at(cells, pos))
+        return F.when(pos > 0, F.element_at(F.col("cells"), pos))
 
     return data.select(
         F.regexp_replace(F.col("path"), r"^file:", "").alias("source_file"),

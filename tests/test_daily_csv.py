@@ -39,6 +39,18 @@ def test_golden_csv_files(spark, scratch):
     assert set(result.quarantine.columns) >= {"note", "_bad_reason"}
 
 
+def test_quoted_cells_keep_separators(spark, scratch):
+    folder = os.path.join(scratch, "quoted")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "sales_20250101.csv"), "w", encoding="utf-8") as fh:
+        fh.write(HEADER + ",note\n")
+        fh.write('A1,20250101,GEO01,P001, 3,1980.0,"RMA 1, returned"\n')
+        fh.write("A2,20250101,,P001,1,100.0\n")
+    rows = {r.order_id: r for r in read_daily_csv(spark, folder).collect()}
+    assert rows["A1"].note == "RMA 1, returned" and rows["A1"].quantity == " 3"
+    assert rows["A2"].note is None and rows["A2"].geo_id in (None, "")
+
+
 def test_line_numbers_across_splits(spark, scratch):
     folder = os.path.join(scratch, "big")
     os.makedirs(folder)
