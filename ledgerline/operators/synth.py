@@ -97,27 +97,30 @@ def inject_defects(lines: DataFrame, seed: int = 42, copy_rate: float = 0.02, de
     seeded shuffled order per file.
 
     A defect breaks the one rule a line already breaks, if any; a line that
-    already breaks two or more rules gets no defect line.
+    already breaks two or more rules gets no defect line.  All output rows of a
+    line come from two narrow ``explode`` steps over one pass of the input; the
+    only shuffle is the final reordering.
     """
     cells = [F.col(c) for c in TEXT_COLUMNS]
-    originals = lines.select(*TEXT_COLUMNS, F.lit("original").alias("kind"))
-    copies = originals.filter(uniform(seed, "copy", *cells) < F.lit(copy_rate)).withColumn("kind", F.lit("copy"))
-    base = originals.unionByName(copies)
-    normalised = [missing_to_null(F.col(c)).alias(c) for c in ("order_date", "geo_id", "quantity", "unit_price")]
-    tagged = base.select("*", F.struct(*normalised).alias("_n")).select(
-        "*", reason_text([(n, p) for n, p in _rules_on("_n")]).alias("_reasons"))
-    picked = tagged.filter((uniform(seed, "defect", "kind", *cells) < F.lit(defect_rate))
-                           & ~F.col("_reasons").contains(","))
+    with_copy = lines.select(*TEXT_COLUMNS, F.explode(F.array(
+        F.struct(F.lit("original").alias("kind"), F.lit(True).alias("keep")),
+        F.struct(F.lit("copy").alias("kind"), (uniform(seed, "copy", *cells) < F.lit(copy_rate)).alias("keep")),
+    )).alias("_k")).filter(F.col("_k.keep")).select(*TEXT_COLUMNS, F.col("_k.kind").alias("kind"))
+    normalised = F.struct(*[missing_to_null(F.col(c)).alias(c) for c in ("order_date", "geo_id", "quantity", "unit_price")])
+    tagged = with_copy.withColumn("_n", normalised).withColumn("_reasons", reason_text(_rules_on("_n")))
     u = uniform(seed, "which", "kind", *cells)
     choice = F.when(F.col("_reasons") != "", F.col("_reasons")).otherwise(
         F.element_at(F.array(*[F.lit(r) for r in REASONS]), (F.floor(u * 4) + 1).cast("int")))
-    picked = picked.withColumn("_defect", choice)
-    defect_lines = None
+    picked = (uniform(seed, "defect", "kind", *cells) < F.lit(defect_rate)) & ~F.col("_reasons").contains(",")
+    value = uniform(seed, "value", "kind", *cells)
+    changed = {}
     for name, change in DEFECTS.items():
-        part = picked.filter(F.col("_defect") == name).withColumns(change(uniform(seed, "value", "kind", *cells)))
-        part = part.select(*TEXT_COLUMNS, F.lit("defect").alias("kind"))
-        defect_lines = part if defect_lines is None else defect_lines.unionByName(part)
-    out = base.unionByName(defect_lines)
+        for col, expr in change(value).items():
+            changed[col] = F.when(F.col("_defect") == name, expr).otherwise(changed.get(col, F.col(col)))
+    defect = F.struct(*[changed.get(c, F.col(c)).alias(c) for c in TEXT_COLUMNS], F.lit("defect").alias("kind"))
+    same = F.struct(*[F.col(c) for c in TEXT_COLUMNS], F.col("kind"))
+    rows = F.when(picked, F.array(same, defect)).otherwise(F.array(same))
+    out = tagged.withColumn("_defect", choice).select(F.explode(rows).alias("r")).select("r.*")
     return out.orderBy("source_file", uniform(seed, "order", "kind", *[F.col(c) for c in TEXT_COLUMNS]))
 
 
