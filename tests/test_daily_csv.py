@@ -40,6 +40,7 @@ def test_golden_csv_files(spark, scratch):
 
 
 def test_quoted_cells_keep_separators(spark, scratch):
+    # Made-up lines for the test, one with a quoted note holding the separator.
     folder = os.path.join(scratch, "quoted")
     os.makedirs(folder)
     with open(os.path.join(folder, "sales_20250101.csv"), "w", encoding="utf-8") as fh:
@@ -67,6 +68,7 @@ def test_line_numbers_across_splits(spark, scratch):
 
 
 def test_typed_csv_and_union_readers(spark, scratch):
+    # Made-up tables for the test.
     from ledgerline.sources.tables import read_csv_typed, read_union
 
     empty = read_csv_typed(spark, os.path.join(scratch, "nothing", "*.csv"), "product_id string, n long")

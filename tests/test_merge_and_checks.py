@@ -29,6 +29,7 @@ def test_first_load_keeps_last_row_per_key(spark):
 
 
 def test_upsert_keeps_untouched_prior_and_resolves_prior_repeats(spark):
+    # Made-up prior gold rows: one overlapping key, one untouched, one key twice.
     prior = spark.createDataFrame([
         ("OLD", D1, "GEO01", "P001", 9, 9.0, 81.0, D1),
         ("KEEP", dt.date(2024, 12, 1), "GEO09", "P009", 1, 1.0, 1.0, dt.date(2024, 12, 1)),
@@ -58,6 +59,7 @@ def test_upsert_requires_key_columns(spark):
 
 
 def test_merge_audit_actions(spark):
+    # Made-up prior gold rows, one per action.
     prior = spark.createDataFrame([
         ("K2", D1, "GEO01", "P001", 3, 200.0, 600.0, D1),
         ("X", D1, "GEO04", "P004", 1, 1.0, 1.0, D1),

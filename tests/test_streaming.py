@@ -29,6 +29,7 @@ def test_incremental_equals_batch_across_restart_and_redelivery(spark, scratch):
     # The corrected re-delivery of file 1 fixes K4's date and withdraws the last two lines.
     fixed = [("K4", "20250101", *GOLDEN_LINES[FILE_1][5][2:])]
     file1_v2 = raw_rows({FILE_1: GOLDEN_LINES[FILE_1][:5] + fixed + GOLDEN_LINES[FILE_1][6:11]}, delivered=T1)
+    # Made-up prior gold rows.
     prior = spark.createDataFrame([
         ("OLD", dt.date(2025, 1, 1), "GEO05", "P005", 1, 1.0, 1.0, dt.date(2024, 12, 31)),
         ("KEEP", dt.date(2024, 12, 1), "GEO09", "P009", 1, 1.0, 1.0, dt.date(2024, 12, 1)),
