@@ -39,11 +39,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
-    The side is persisted first so the count and the join share one computation.
+    The side is written once to the shared folder, so the count and the join
+    read the same rows and nothing stays cached; beyond the bound the caller's
+    join shuffles instead.
     """
-    df = df.persist()
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    small = materialize(df.sparkSession, df, "join-side")
+    n = small.count()
+    return F.broadcast(small) if n <= max_rows else small
 
 
 def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
