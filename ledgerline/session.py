@@ -1,51 +1,90 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder, intermediate tables and size-checked broadcasts."""
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows we broadcast to every executor.  Sides whose row
-# count is above this are joined with a shuffle (AQE splits skewed partitions).
-BROADCAST_MAX_ROWS = 500_000
+# Largest size in bytes of a join side that is sent to every executor.  Larger
+# sides are joined with a shuffle, whose skewed partitions AQE splits.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+# Rows that go to a Python worker at once while an intermediate table is
+# written, so that a batch of long texts still fits in its memory.
+ARROW_BATCH_ROWS = 1000
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop path object of ``path`` and its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir).
 
-    When the session names none (a local test session), a fresh temporary
-    folder is created and registered as the checkpoint folder.
+    When the session names none, Hadoop's own temporary folder on the session's
+    default file system is registered as the checkpoint folder: all executors
+    reach it, unlike a folder of the driver's machine.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = tempfile.mkdtemp(prefix="ledgerline-")
-        spark.sparkContext.setCheckpointDir(path)
+        tmp = context._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+        hpath, fs = hadoop_path(spark, f"{tmp}/checkpoints")
+        path = fs.makeQualified(hpath).toString()
         spark.conf.set("spark.checkpoint.dir", path)
-    else:
-        spark.sparkContext.setCheckpointDir(path)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one job's outputs."""
-    return os.path.join(shared_dir(spark), "ledgerline", f"{label}-{uuid.uuid4().hex[:12]}")
+    return f"{shared_dir(spark).rstrip('/')}/ledgerline/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+class WorkTables:
+    """Intermediate tables of one job, in a folder of its own under the shared folder.
 
-    The side is written once to the shared folder, so the count and the join
-    read the same rows and nothing stays cached; beyond the bound the caller's
-    join shuffles instead.
+    A saved table cuts the lineage: a lost executor rereads files instead of
+    repeating the plan.  ``drop`` removes tables once nothing reads them; only
+    folders that this object made are ever removed.
     """
-    small = materialize(df.sparkSession, df, "join-side")
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, label)
+        self.paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def save(self, df: DataFrame, name: str, batch_rows: int = ARROW_BATCH_ROWS) -> DataFrame:
+        """Write ``df`` as a new table and read it back; Python workers get ``batch_rows`` rows at once."""
+        path = f"{self.root}/{name}-{len(self.paths)}-{uuid.uuid4().hex[:6]}"
+        key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(batch_rows))
+        try:
+            df.write.mode("errorifexists").parquet(path)
+        finally:
+            self.spark.conf.set(key, before)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(table)] = (table, path)
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables that ``save`` returned; nothing may read them afterwards."""
+        for table in tables:
+            _, path = self.paths.pop(id(table))
+            hpath, fs = hadoop_path(self.spark, path)
+            fs.delete(hpath, True)
+
+    def finish(self, result: DataFrame, name: str = "result") -> DataFrame:
+        """Save ``result`` and remove every other table of the job."""
+        kept = self.save(result, name)
+        self.drop(*[table for table, _ in self.paths.values() if table is not kept])
+        return kept
 
 
 def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -55,6 +94,21 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     result: they then read the written table instead of each recomputing it,
     and the lineage is cut, so a lost executor does not replay the whole plan.
     """
-    path = new_run_dir(spark, label)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return WorkTables(spark, label).save(df, "table")
+
+
+def table_bytes(df: DataFrame) -> int:
+    """Size of the files a saved table consists of."""
+    return sum(fs.getFileStatus(hpath).getLen() for hpath, fs in
+               (hadoop_path(df.sparkSession, path) for path in df.inputFiles()))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its written size in bytes.
+
+    The side is written once to the shared folder, so the check and the join
+    read the same rows and nothing stays cached; beyond the bound the caller's
+    join shuffles instead.
+    """
+    small = materialize(df.sparkSession, df, "join-side")
+    return F.broadcast(small) if table_bytes(small) <= max_bytes else small
