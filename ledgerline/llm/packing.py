@@ -11,6 +11,7 @@ closed in groups whose length is a power of two.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -26,27 +27,48 @@ from ledgerline.session import WorkTables
 CAPACITY = 2048
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Words whose ids a task remembers at once; then it starts afresh.
-CACHED_WORDS = 200_000
+# Words whose ids a task remembers before it starts afresh, and texts it encodes at once.
+CACHED_WORDS = 500_000
+TEXTS_AT_ONCE = 100
+# ASCII marks at the end of a word, but for the apostrophe, which may open an ending like 's.
+CLOSING_MARKS = re.compile(rb"[!-&(-/:-@\[-`{-~]+$")
 
 
-class WordIds(dict):
-    """Token ids of a word as little-endian 32-bit integers, remembered for the next time.
+class WordIds:
+    """Token ids of texts from remembered ids of their words, as little-endian 32-bit integers.
 
-    For tokenizers that drop white space: their ids of a text are those of its
-    words in a row.
+    For tokenizers that ignore case, drop white space and never join a letter or
+    digit with a following mark: their ids of a text are those of its words in a
+    row, and those of a word are its stem's and its closing marks'.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         self.tokenizer = tokenizer
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        found = self[word] = array("I", ids).tobytes()
-        return found
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text."""
+        words = [t.lower().split() for t in texts]
+        if len(self.known) > CACHED_WORDS:
+            self.known = {}
+        self._learn(set().union(*words).difference(self.known))
+        # A text that may spell a special token goes to the tokenizer as a whole.
+        return [self._whole(t) if b"<|" in t else b"".join(map(self.known.__getitem__, w)) for t, w in zip(texts, words)]
+
+    def _whole(self, text: bytes) -> bytes:
+        return array("I", self.tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
+        split = {}
+        for word in words:
+            marks = CLOSING_MARKS.search(word)
+            if marks and marks.start() and word[:marks.start()].decode()[-1].isalnum():
+                split[word] = word[:marks.start()], marks.group()
+        new = list((words - split.keys()).union(*split.values()).difference(self.known))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+            self.known[word] = array("I", found.ids).tobytes()
+        for word, (stem, marks) in split.items():
+            self.known[word] = self.known[stem] + self.known[marks]
 
 
 def cut_lengths(length: int, capacity: int) -> list[int]:
@@ -115,8 +137,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
 
         for batch in batches:
             id_type, rows = batch.column(0).type, []
-            for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-                ids = b"".join(map(word_ids.__getitem__, text.split())) + end
+            encoded = (ids for i in range(0, batch.num_rows, TEXTS_AT_ONCE)
+                       for ids in word_ids.encode(utf8(batch.column(1).slice(i, TEXTS_AT_ONCE))))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoded):
+                ids += end
                 start, total = 0, len(ids) // 4
                 for size in cut_lengths(total, capacity):
                     rows += bins.add(size, (doc_id, start, size, ids[4 * start:4 * (start + size)], total))
