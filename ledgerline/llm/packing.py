@@ -11,10 +11,12 @@ closed in groups whose length is a power of two.
 from __future__ import annotations
 
 import os
-import re
+import string
 from array import array
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +30,10 @@ CAPACITY = 2048
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a task remembers before it starts afresh, and texts it encodes at once.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 600_000
 TEXTS_AT_ONCE = 100
 # ASCII marks at the end of a word, but for the apostrophe, which may open an ending like 's.
-CLOSING_MARKS = re.compile(rb"[!-&(-/:-@\[-`{-~]+$")
+CLOSING_MARKS = string.punctuation.replace("'", "").encode()
 
 
 class WordIds:
@@ -45,13 +47,17 @@ class WordIds:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.known: dict[bytes, bytes] = {}
+        self.closing = np.zeros(tokenizer.get_vocab_size(), bool)
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if suffix:
+            self.closing[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text."""
         words = [t.lower().split() for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        self._learn(set().union(*words).difference(self.known))
+        self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(words))))
         # A text that may spell a special token goes to the tokenizer as a whole.
         return [self._whole(t) if b"<|" in t else b"".join(map(self.known.__getitem__, w)) for t, w in zip(texts, words)]
 
@@ -61,15 +67,29 @@ class WordIds:
     def _learn(self, words: set[bytes]) -> None:
         split = {}
         for word in words:
-            marks = CLOSING_MARKS.search(word)
-            if marks and marks.start() and word[:marks.start()].decode()[-1].isalnum():
-                split[word] = word[:marks.start()], marks.group()
-        new = list((words - split.keys()).union(*split.values()).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+            stem = word.rstrip(CLOSING_MARKS)
+            if stem and len(stem) < len(word) and (stem[-1:].isalnum() or stem.decode()[-1].isalnum()):
+                split[word] = stem, word[len(stem):]
+        new = (words - split.keys()).union(*split.values()).difference(self.known)
+        letters = [w for w in new if w.decode().isalpha()]
+        self._learn_letters(letters)
+        other = list(new.difference(self.known))
+        for word, found in zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)):
             self.known[word] = array("I", found.ids).tobytes()
         for word, (stem, marks) in split.items():
             self.known[word] = self.known[stem] + self.known[marks]
 
+    def _learn_letters(self, words: list[bytes]) -> None:
+        """Words of letters only, encoded in one text: each ends at a token that closes a word.
+
+        Where the numbers of words and of closing tokens differ, nothing is learnt here.
+        """
+        ids = np.array(self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
+        ends = ((np.flatnonzero(self.closing[ids]) + 1) * 4).tolist() if len(ids) else []
+        if len(ends) == len(words):
+            raw = ids.tobytes()
+            self.known.update((word, raw[start:end]) for word, start, end in zip(words, [0, *ends], ends))
+
 
 def cut_lengths(length: int, capacity: int) -> list[int]:
     """Full sequences first, then a piece for each binary digit of the rest, largest first."""
