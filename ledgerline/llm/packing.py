@@ -68,7 +68,7 @@ class WordIds:
         split = {}
         for word in words:
             stem = word.rstrip(CLOSING_MARKS)
-            if stem and len(stem) < len(word) and (stem[-1:].isalnum() or stem.decode()[-1].isalnum()):
+            if stem and len(stem) < len(word) and (stem[-1:].isalnum() or stem.decode().lower()[-1].isalnum()):
                 split[word] = stem, word[len(stem):]
         new = (words - split.keys()).union(*split.values()).difference(self.known)
         letters = [w for w in new if w.decode().isalpha()]
