@@ -6,14 +6,9 @@ only small sketches cross the network.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import materialize
-
 # HLL sketch size: 2^14 buckets, about 0.8% relative standard error; small
 # groups stay in the sketch's exact list/set mode.
 HLL_LG_K = 14
@@ -21,9 +16,8 @@ HLL_LG_K = 14
 
 def approx_distinct(df: DataFrame, group: str, col: str, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct non-null values of ``col`` per ``group`` (null group included)."""
-    return df.filter(F.col(col).isNotNull()).groupBy(group).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).alias("approx")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    return df.groupBy(group).agg(F.coalesce(estimate, F.lit(0)).alias("approx"))
 
 
 def approx_percentiles(df: DataFrame, group: str, col: str, probs=(0.5, 0.9, 0.99),
@@ -35,50 +29,14 @@ def approx_percentiles(df: DataFrame, group: str, col: str, probs=(0.5, 0.9, 0.9
     return out.select(group, "lines", *[F.col("_p")[i].alias(f"p{int(round(p * 100))}") for i, p in enumerate(probs)])
 
 
-# Stand-in for a null item while counting in pandas (null is its own item).
-_NULL_ITEM = "\u0000null"
-
-
-def _partition_summary(col: str, k: int):
-    """Misra-Gries summary of one partition: exact counts there, lowered by the
-    (k+1)-th largest count, positives kept (at most k items), plus the
-    partition's row count in ``rows``."""
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, rows = None, 0
-        for pdf in batches:
-            rows += len(pdf)
-            c = pdf[col].fillna(_NULL_ITEM).value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        cut = counts.iloc[k] if len(counts) > k else 0
-        kept = (counts - cut)[lambda s: s > 0]
-        items = [None if x == _NULL_ITEM else str(x) for x in kept.index]
-        yield pd.DataFrame({"item": items, "count": kept.values.astype("int64"),
-                            "rows": [rows] + [0] * (len(items) - 1)})
-    return summarise
-
-
-def heavy_hitters(spark, df: DataFrame, col: str, share: float = 0.005, k: int = 399) -> DataFrame:
-    """Items of ``col`` (null is an item) whose estimated count exceeds ``share`` of all rows.
+def heavy_hitters(df: DataFrame, col: str, share: float = 0.005) -> DataFrame:
+    """Items of ``col`` (null is an item) on more than ``share`` of all rows, with their counts.
 
-    Each partition builds a Misra-Gries summary of at most ``k`` counters
-    (pandas inside the task); summaries are added per item by a Spark
-    aggregate, then lowered by the (k+1)-th largest total.  Estimates never
-    overcount and undercount by at most N/(k+1), so with k = 399 every item
-    above 1% of N is reported and none at or below 0.5%.  The input is read
-    once; the small summary table is written once and read twice.
+    Counts are combined before the shuffle, so a very common item costs one row a task.
     """
-    summaries = materialize(spark, df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _partition_summary(col, k), "item string, count long, rows long"), "heavy-hitter-summaries")
-    totals = summaries.groupBy("item").agg(F.sum("count").alias("total"))
-    cut_row = totals.orderBy(F.col("total").desc()).offset(k).limit(1).collect()
-    cut = cut_row[0]["total"] if cut_row else 0
-    n = summaries.agg(F.sum("rows")).first()[0] or 0
-    est = F.col("total") - F.lit(cut)
-    return totals.select(F.col("item").alias(col), est.cast("long").alias("est_lines")).filter(
-        (F.col("est_lines") > 0) & (F.col("est_lines") * F.lit(1.0) > F.lit(share * n)))
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("est_lines"))
+    rows = counts.agg(F.sum("est_lines").alias("all_lines"))
+    return counts.crossJoin(F.broadcast(rows)).filter(F.col("est_lines") > share * F.col("all_lines")).select(col, "est_lines")
 
 
 def hash_sample(df: DataFrame, fraction: float, seed: int, key_cols) -> DataFrame:

@@ -1,8 +1,8 @@
 """Next-week revenue forecast per area from the delivered silver history.
 
 Seasonal mean: the forecast for a date is the mean revenue of the same weekday
-over the last ``weeks`` weeks before the forecast starts, with days without
-sales counted as zero.  Everything is an aggregate per (area, weekday); each
+over the delivered history, with days without sales counted as zero.  History
+runs from the first to the last file day, so a mistyped order date moves nothing.  Everything is an aggregate per (area, weekday); each
 area's seven forecast dates are generated and joined to its means on the weekday.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def weekday_means(silver: DataFrame, last_day: dt.date, weeks: int = 4) -> DataFrame:
+def weekday_means(silver: DataFrame, last_day: dt.date, weeks: int) -> DataFrame:
     start = last_day - dt.timedelta(days=7 * weeks - 1)
     recent = silver.filter(F.col("order_date").between(F.lit(start), F.lit(last_day)))
     return recent.groupBy("geo_id", F.dayofweek("order_date").alias("weekday")).agg(
@@ -24,11 +24,14 @@ def weekday_means(silver: DataFrame, last_day: dt.date, weeks: int = 4) -> DataF
 
 
 def forecast_next_week(spark: SparkSession, silver: DataFrame, last_day: dt.date | None = None,
-                       weeks: int = 4) -> DataFrame:
+                       weeks: int | None = None) -> DataFrame:
     """(geo_id, forecast_date, weekday, forecast_revenue_jpy) for the 7 days after ``last_day``
-    (default: the last order date in silver)."""
+    (default: the last file day), from the last ``weeks`` weeks (default: all since the first file day)."""
+    first_file, last_file = silver.agg(F.min("processed_at"), F.max("processed_at")).first()
+    last_day = last_day or last_file
     if last_day is None:
-        last_day = silver.agg(F.max("order_date")).first()[0]
+        return spark.createDataFrame([], "geo_id string, forecast_date date, weekday int, forecast_revenue_jpy double")
+    weeks = weeks or max(1, ((last_day - (first_file or last_day)).days + 7) // 7)
     days = F.sequence(F.lit(last_day + dt.timedelta(days=1)), F.lit(last_day + dt.timedelta(days=7)))
     grid = silver.select("geo_id").distinct().select("geo_id", F.explode(days).alias("forecast_date"))
     grid = grid.withColumn("weekday", F.dayofweek("forecast_date"))

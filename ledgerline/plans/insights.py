@@ -17,7 +17,7 @@ from ledgerline.operators.deliveries import current_lines, daily_file_lines, uni
 from ledgerline.plans.cleaning import layer_line_counts, order_id_losers
 from ledgerline.plans.gold import layers_of
 from ledgerline.plans.layers import clean_raw
-from ledgerline.session import broadcast_if_small
+from ledgerline.session import broadcast_if_small, materialize
 from ledgerline.sources.tables import read_table
 
 
@@ -174,7 +174,8 @@ def trend_snapshot(spark: SparkSession, tables_dir: str, run_date: dt.date | Non
 
 def trend_update(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
     history = read_table(spark, tables_dir, "trend_history")
-    return MON.append_if_absent(history, trend_snapshot(spark, tables_dir, run_date))
+    # The longer table is stored in the job's own folder and returned as stored.
+    return materialize(spark, MON.append_if_absent(history, trend_snapshot(spark, tables_dir, run_date)), "trend-history")
 
 
 def trend_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:

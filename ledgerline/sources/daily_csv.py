@@ -12,6 +12,8 @@ split's offset in its file comes from a small per-split count table.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,21 +48,25 @@ def _parsed(df: DataFrame, sep: str, width: int) -> DataFrame:
 
 
 def read_daily_csv(spark: SparkSession, folder: str, glob: str = "*.csv", sep: str = ",",
-                   max_columns: int = 24) -> DataFrame:
+                   max_columns: int | None = None) -> DataFrame:
     """Accepted daily files (``sales_YYYYMMDD.csv``) under ``folder`` as raw lines.
 
     Each line is parsed as one CSV record (quoted cells may hold the
     separator; a record must not span lines); a cell missing from a short line
-    is null.  Extra header columns are kept beside the expected ones, by name.
+    is null and blank lines are skipped.  The widest header sets the number of
+    columns unless ``max_columns`` does.  Extra header columns are kept beside the expected ones, by name.
     """
-    lines = _parsed(_numbered_lines(spark, folder, glob).filter(F.col("path").rlike(DAILY_FILE_PATTERN)),
-                    sep, max_columns)
+    text = _numbered_lines(spark, folder, glob).filter(F.col("path").rlike(DAILY_FILE_PATTERN))
+    if max_columns is None:
+        widest = text.filter(F.col("file_line") == 1).agg(F.max(F.size(F.split("value", re.escape(sep))))).first()[0]
+        max_columns = widest or len(EXPECTED_COLUMNS)
+    lines = _parsed(text, sep, max_columns)
     headers = broadcast_if_small(
         lines.filter(F.col("file_line") == 1).select(
-            "path", F.filter(F.col("cells"), lambda h: h.isNotNull()).alias("header")))
-    names = [r[0] for r in headers.select(F.explode("header")).distinct().collect()]  # bounded by header widths
+            "path", F.col("cells").alias("header")))
+    names = [r[0] for r in headers.select(F.explode("header")).distinct().collect() if r[0]]  # bounded by header widths
     extras = sorted(n for n in names if n not in EXPECTED_COLUMNS)
-    data = lines.filter(F.col("file_line") > 1).join(headers, "path")
+    data = lines.filter((F.col("file_line") > 1) & (F.trim("value") != "")).join(headers, "path")
 
     def cell(name):
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")

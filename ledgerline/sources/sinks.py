@@ -31,8 +31,16 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def by_partition(df: DataFrame, partition_col: str) -> DataFrame:
+    """Gather the rows of each partition in few tasks before a partitioned write, so
+    that no task writes a small file into every partition; large ones are split."""
+    return df.hint("rebalance", partition_col)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Replace a whole table (used by full loads that recompute every partition)."""
+    if partition_col:
+        df = by_partition(df, partition_col)
     writer = df.write.mode("overwrite")
     if partition_col:
         writer = writer.partitionBy(partition_col)
@@ -41,7 +49,7 @@ def overwrite_table(df: DataFrame, path: str, partition_col: str | None = None)
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_partition(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
@@ -58,7 +66,7 @@ def staged_replace(spark: SparkSession, df: DataFrame, path: str, partition_col:
     ``path``.  The staging copy is removed only after the publish succeeded."""
     staging = os.path.join(staging_root, f"staging-{uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)
     replace_partitions(staged, path, partition_col)
     remove_own_folder(spark, staging)
 
@@ -69,7 +77,7 @@ def export_single_csv(df: DataFrame, path: str) -> None:
     ``coalesce(1)`` after a global sort concatenates the sorted range
     partitions in order inside one writer task, so the order holds.
     """
-    (df.coalesce(1).write.mode("overwrite").option("header", True)
+    (df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
@@ -77,5 +85,14 @@ def read_table_dir(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(path)
 
 
+def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A partitioned layer; one that holds no partition yet is an empty table of ``schema``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not any("=" in found.getPath().getName() for found in fs.listStatus(hpath)):
+        return spark.createDataFrame([], schema)
+    return read_table_dir(spark, path)
+
+
 def date_partition_filter(col: str, values) -> F.Column:
     return F.col(col).isin(list(values))

@@ -84,3 +84,15 @@ def test_typed_csv_and_union_readers(spark, scratch):
     spark.createDataFrame([(2, 5.0)], "k long, b double").write.parquet(b)
     both = read_union(spark, [a, b, os.path.join(scratch, "missing")])
     assert sorted(both.columns) == ["a", "b", "k"] and both.count() == 2
+
+
+def test_unnamed_and_many_columns_and_blank_lines(spark, scratch):
+    # Made-up file with an unnamed row index, thirty further columns before the price and a blank line.
+    folder = os.path.join(scratch, "wide")
+    os.makedirs(folder)
+    extra = [f"x{i}" for i in range(30)]
+    with open(os.path.join(folder, "sales_20250101.csv"), "w", encoding="utf-8") as fh:
+        fh.write("," + ",".join(["order_id", "order_date", "geo_id", "product_id", "quantity", *extra, "unit_price"]) + "\n\n")
+        fh.write("0," + ",".join(["A1", "20250101", "GEO01", "P001", "3", *["e"] * 30, "100.0"]) + "\n")
+    (row,) = read_daily_csv(spark, folder).collect()
+    assert (row.order_id, row.quantity, row.unit_price, row.x29) == ("A1", "3", "100.0", "e")

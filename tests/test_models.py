@@ -93,11 +93,13 @@ def test_forecast_matches_weekday_means(spark):
     d = os.path.join(data_root(), "sf0.001")
     silver = _silver(spark, d).toPandas()
     got = M.revenue_forecast(spark, d).toPandas()
-    last = silver.order_date.max()
-    start = last - pd.Timedelta(days=27)
+    # History runs from the first to the last file day, in whole weeks.
+    last = silver.processed_at.max()
+    weeks = ((last - silver.processed_at.min()).days + 7) // 7
+    start = last - pd.Timedelta(days=7 * weeks - 1)
     recent = silver[(silver.order_date >= start) & (silver.order_date <= last)]
     for row in got.sample(min(30, len(got)), random_state=1).itertuples():
         same = recent[(recent.geo_id == row.geo_id) &
                       (pd.to_datetime(recent.order_date).dt.weekday == pd.Timestamp(row.forecast_date).weekday())]
-        assert abs(same.revenue_jpy.sum() / 4 - row.forecast_revenue_jpy) < 1e-6
+        assert abs(same.revenue_jpy.sum() / weeks - row.forecast_revenue_jpy) < 1e-6
     assert len(got) == 7 * silver.geo_id.nunique(dropna=False)
