@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 # Thousands separators, currency signs, hex floats and suffixes like 1d are not numbers.
 NUMBER_PATTERN = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-_LONG_LIMIT = 9.2e18
+# First double beyond a 64-bit integer.
+_LONG_LIMIT = float(2 ** 63)
 
 
 def parse_number(c: Column) -> Column:
@@ -20,7 +21,15 @@ def parse_number(c: Column) -> Column:
 
 def truncate_to_long(x: Column) -> Column:
     """A double truncated toward zero as a bigint; null when it does not fit."""
-    return F.when(F.abs(x) < F.lit(_LONG_LIMIT), x.cast("long"))
+    return F.when(fits_long(x), x.cast("long"))
+
+
+def fits_long(x: Column) -> Column:
+    return F.abs(x) < F.lit(_LONG_LIMIT)
+
+
+def fits_double(x: Column) -> Column:
+    return F.abs(x) < F.lit(float("inf"))
 
 
 def round_half_up(x: Column, places: int) -> Column:

@@ -7,14 +7,14 @@ in the fixed order below.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerline.functions.cells import is_blank
 from ledgerline.functions.dates import parse_date8
-from ledgerline.functions.numbers import parse_number
+from ledgerline.functions.numbers import fits_double, fits_long, parse_number
 
 # Rule names, in the order they appear in a joined reason string.
 REASONS = ("bad_date", "missing_geo", "neg_or_zero_qty", "neg_or_zero_price")
@@ -28,13 +28,14 @@ def missing_geo(geo_id: Column) -> Column:
     return geo_id.isNull() | is_blank(geo_id)
 
 
-def not_positive_number(c: Column, column_absent: bool = False) -> Column:
-    """Present and either not a number or at most 0; a missing cell passes.
-    A column the file never had fails on every line."""
+def not_positive_number(c: Column, fits: Callable[[Column], Column], column_absent: bool = False) -> Column:
+    """Present and either not a number, at most 0 or too large for its silver
+    type (``fits``); a missing cell passes.  A column the file never had fails
+    on every line."""
     if column_absent:
         return F.lit(True)
     value = parse_number(c)
-    return c.isNotNull() & (value.isNull() | (value <= F.lit(0.0)))
+    return c.isNotNull() & (value.isNull() | (value <= F.lit(0.0)) | ~fits(value))
 
 
 def rule_columns(absent: Iterable[str] = ()) -> list[tuple[str, Column]]:
@@ -43,8 +44,8 @@ def rule_columns(absent: Iterable[str] = ()) -> list[tuple[str, Column]]:
     return [
         ("bad_date", bad_date(F.col("order_date"))),
         ("missing_geo", missing_geo(F.col("geo_id"))),
-        ("neg_or_zero_qty", not_positive_number(F.col("quantity"), "quantity" in absent)),
-        ("neg_or_zero_price", not_positive_number(F.col("unit_price"), "unit_price" in absent)),
+        ("neg_or_zero_qty", not_positive_number(F.col("quantity"), fits_long, "quantity" in absent)),
+        ("neg_or_zero_price", not_positive_number(F.col("unit_price"), fits_double, "unit_price" in absent)),
     ]
 
 

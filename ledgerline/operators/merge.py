@@ -26,6 +26,11 @@ def _check_key(df: DataFrame, key: Sequence[str], what: str) -> None:
         raise ValueError(f"{what} lacks key column(s) {missing}")
 
 
+def further_columns(prior: DataFrame) -> list[str]:
+    """Columns that a gold table has gained beyond the usual ones."""
+    return [c for c in prior.columns if c not in GOLD_COLUMNS]
+
+
 def last_row_per_key(silver: DataFrame, key: Sequence[str] = GOLD_KEY) -> DataFrame:
     """The newest silver row per key: greatest (processed_at, source_file, line_no)."""
     key = list(key)
@@ -39,34 +44,38 @@ def last_row_per_key(silver: DataFrame, key: Sequence[str] = GOLD_KEY) -> DataFr
 def prior_winners(prior: DataFrame, key: Sequence[str] = GOLD_KEY) -> DataFrame:
     """One prior row per key: greatest processed_at, then order_id, then revenue (nulls lowest)."""
     key = list(key)
-    payload = [c for c in GOLD_COLUMNS if c not in key]
+    columns = [*GOLD_COLUMNS, *further_columns(prior)]
+    payload = [c for c in columns if c not in key]
     best = prior.groupBy(*key).agg(
         F.max(F.struct("processed_at", "order_id", "revenue_jpy", *[F.col(c).alias(f"_{c}") for c in payload])).alias("_w")
     )
-    return best.select(*[F.col(f"_w._{c}").alias(c) if c in payload else F.col(c) for c in GOLD_COLUMNS])
+    return best.select(*[F.col(f"_w._{c}").alias(c) if c in payload else F.col(c) for c in columns])
 
 
-def _ranked_union(prior: DataFrame, silver: DataFrame) -> DataFrame:
+def ranked_rows(prior: DataFrame, silver: DataFrame) -> DataFrame:
     """Prior and new rows in one frame with a comparable rank struct.
 
     New rows (``_new`` = 1) outrank every prior row.  Among new rows the rank is
     (processed_at, source_file, line_no); among prior rows (processed_at,
     order_id, revenue_jpy).  Both fit one struct shape, so a single ``max``
-    per key decides the winner.
+    per key decides the winner.  Further columns of prior gold are null in new rows.
     """
     payload = [F.col(c).alias(f"_{c}") for c in _PAYLOAD]
+    further = further_columns(prior)
+    kept = [F.col(c).alias(f"_{c}") for c in further]
+    absent = [F.lit(None).cast(prior.schema[c].dataType).alias(f"_{c}") for c in further]
     old = prior.select(
         *GOLD_KEY,
         F.struct(
             F.lit(0).alias("_new"), F.col("processed_at").alias("_at"), F.col("order_id").alias("_t"),
-            F.lit(None).cast("long").alias("_line"), F.col("revenue_jpy").alias("_rev"), *payload,
+            F.lit(None).cast("long").alias("_line"), F.col("revenue_jpy").alias("_rev"), *payload, *kept,
         ).alias("_r"),
     )
     new = silver.select(
         *GOLD_KEY,
         F.struct(
             F.lit(1).alias("_new"), F.col("processed_at").alias("_at"), F.col("source_file").alias("_t"),
-            F.col("line_no").alias("_line"), F.lit(None).cast("double").alias("_rev"), *payload,
+            F.col("line_no").alias("_line"), F.lit(None).cast("double").alias("_rev"), *payload, *absent,
         ).alias("_r"),
     )
     return old.unionByName(new)
@@ -76,18 +85,20 @@ def upsert_gold(prior: DataFrame, silver: DataFrame) -> DataFrame:
     """Gold after upserting all silver rows into prior gold.
 
     A key present in silver takes its newest silver row whole; a prior key
-    absent from silver keeps its best prior row; nothing is deleted or summed.
+    absent from silver keeps its best prior row, further columns included;
+    nothing is deleted or summed.
     """
     _check_key(prior, GOLD_KEY, "prior gold")
-    best = _ranked_union(prior, silver).groupBy(*GOLD_KEY).agg(F.max("_r").alias("_w"))
-    return best.select(*[F.col(f"_w._{c}").alias(c) if c in _PAYLOAD else F.col(c) for c in GOLD_COLUMNS])
+    best = ranked_rows(prior, silver).groupBy(*GOLD_KEY).agg(F.max("_r").alias("_w"))
+    columns = [*GOLD_COLUMNS, *further_columns(prior)]
+    return best.select(*[F.col(c) if c in GOLD_KEY else F.col(f"_w._{c}").alias(c) for c in columns])
 
 
 def merge_audit(prior: DataFrame, silver: DataFrame) -> DataFrame:
     """Per key in prior or silver: what the upsert does (inserted, kept,
     unchanged or replaced) and how many prior rows had the key."""
     _check_key(prior, GOLD_KEY, "prior gold")
-    ranked = _ranked_union(prior, silver)
+    ranked = ranked_rows(prior, silver)
     per_key = ranked.groupBy(*GOLD_KEY).agg(
         F.count(F.when(F.col("_r._new") == 0, 1)).alias("prior_rows"),
         F.max(F.when(F.col("_r._new") == 0, F.col("_r"))).alias("_old"),

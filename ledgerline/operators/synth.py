@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.cells import missing_to_null
 from ledgerline.functions import rules as R
+from ledgerline.functions.cells import missing_to_null
+from ledgerline.functions.numbers import fits_double, fits_long
 from ledgerline.functions.rules import REASONS, reason_text
 from ledgerline.session import broadcast_if_small
 
@@ -130,7 +131,7 @@ def _rules_on(struct_col: str):
     return [
         ("bad_date", R.bad_date(renamed["order_date"])),
         ("missing_geo", R.missing_geo(renamed["geo_id"])),
-        ("neg_or_zero_qty", R.not_positive_number(renamed["quantity"])),
-        ("neg_or_zero_price", R.not_positive_number(renamed["unit_price"])),
+        ("neg_or_zero_qty", R.not_positive_number(renamed["quantity"], fits_long)),
+        ("neg_or_zero_price", R.not_positive_number(renamed["unit_price"], fits_double)),
     ]
 

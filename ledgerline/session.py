@@ -30,15 +30,15 @@ def shared_dir(spark: SparkSession) -> str:
     reach it, unlike a folder of the driver's machine.
     """
     context = spark.sparkContext
-    path = context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        tmp = context._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
-        hpath, fs = hadoop_path(spark, f"{tmp}/checkpoints")
-        path = fs.makeQualified(hpath).toString()
-        spark.conf.set("spark.checkpoint.dir", path)
+    path = context.getConf().get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(path)
-    return path
+        if not path:
+            tmp = context._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+            hpath, fs = hadoop_path(spark, f"{tmp}/checkpoints")
+            context.setCheckpointDir(fs.makeQualified(hpath).toString())
+        else:
+            context.setCheckpointDir(path)
+    return path or context.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

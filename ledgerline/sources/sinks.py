@@ -53,22 +53,61 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
+def partition_folder(partition_col: str, value) -> str:
+    """Folder name of one partition; rows without a value lie in Hive's default partition."""
+    return f"{partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def partition_folders(spark: SparkSession, path: str) -> set:
+    """Names of the partition folders of a table."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {name for name in (found.getPath().getName() for found in fs.listStatus(hpath)) if "=" in name}
+
+
 def empty_partition(spark: SparkSession, schema, path: str, partition_col: str, value) -> None:
     """Make one partition empty: a processed day that now yields no rows must
     not keep rows from an earlier version."""
     cols = [f for f in schema.fields if f.name != partition_col]
     empty = spark.createDataFrame([], StructType(cols))
-    empty.write.mode("overwrite").parquet(os.path.join(path, f"{partition_col}={value}"))
+    empty.write.mode("overwrite").parquet(os.path.join(path, partition_folder(partition_col, value)))
 
 
-def staged_replace(spark: SparkSession, df: DataFrame, path: str, partition_col: str, staging_root: str) -> None:
+def staged_replace(spark: SparkSession, df: DataFrame, path: str, partition_col: str, staging_root: str) -> set:
     """Write ``df`` to a fresh staging folder, then publish its partitions into
-    ``path``.  The staging copy is removed only after the publish succeeded."""
-    staging = os.path.join(staging_root, f"staging-{uuid.uuid4().hex[:12]}")
-    df.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    replace_partitions(staged, path, partition_col)
+    ``path``.  The staging copy is removed only after the publish succeeded; if
+    it does not, ``finish_publishes`` completes it from that copy.  Returns the
+    folder names of the published partitions."""
+    staging = os.path.join(staging_root, f"{os.path.basename(path)}-{uuid.uuid4().hex[:12]}")
+    by_partition(df, partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
+    published = partition_folders(spark, staging)
+    if published:
+        replace_partitions(spark.read.schema(df.schema).parquet(staging), path, partition_col)
     remove_own_folder(spark, staging)
+    return published
+
+
+def finish_publishes(spark: SparkSession, path: str, partition_col: str, staging_root: str) -> int:
+    """Publish what an interrupted ``staged_replace`` into ``path`` left complete in staging.
+
+    Call it before reading a table that is merged with its own rows: a publish
+    that stopped half way may have removed partitions it had not yet replaced.
+    A staging copy without its success marker changed nothing and is passed
+    over.  Finished copies get a marker and stay for an operator to delete.
+    Returns how many were published.
+    """
+    if not path_exists(spark, staging_root):
+        return 0
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop(staging_root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [f.getPath().toString() for f in fs.listStatus(hadoop(staging_root))
+             if f.getPath().getName().startswith(f"{os.path.basename(path)}-")]
+    left = [f for f in found if fs.exists(hadoop(f, "_SUCCESS")) and not fs.exists(hadoop(f, "_PUBLISHED"))]
+    for staging in left:
+        if partition_folders(spark, staging):
+            replace_partitions(read_table_dir(spark, staging), path, partition_col)
+        fs.create(hadoop(staging, "_PUBLISHED")).close()
+    return len(left)
 
 
 def export_single_csv(df: DataFrame, path: str) -> None:
@@ -86,12 +125,13 @@ def read_table_dir(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A partitioned layer; one that holds no partition yet is an empty table of ``schema``."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not any("=" in found.getPath().getName() for found in fs.listStatus(hpath)):
+    """A partitioned layer; one that holds no partition yet is an empty table of ``schema``.
+    Columns beyond ``schema`` are kept."""
+    if not path_exists(spark, path) or not partition_folders(spark, path):
         return spark.createDataFrame([], schema)
-    return read_table_dir(spark, path)
+    layer = read_table_dir(spark, path)
+    known = {f.name: f.dataType for f in schema.fields}
+    return layer.select(*[F.col(c).cast(known[c]).alias(c) if c in known else F.col(c) for c in layer.columns])
 
 
 def date_partition_filter(col: str, values) -> F.Column:

@@ -23,9 +23,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="ledgerline-test-ckpt-")
-        session.sparkContext.setCheckpointDir(path)
-        session.conf.set("spark.checkpoint.dir", path)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-test-ckpt-"))
     yield session
 
 

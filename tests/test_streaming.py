@@ -3,11 +3,13 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import upsert_gold
 from ledgerline.plans.layers import clean_raw
-from ledgerline.streaming.incremental import run_incremental_load
+from ledgerline.sources import sinks
+from ledgerline.streaming.incremental import IncrementalLoad, hourly_delivery_counts, run_incremental_load
 from tests.fixtures import FILE_1, FILE_2, GOLD_SCHEMA, GOLDEN_LINES, T0, T1, raw_frame, raw_rows
 
 
@@ -55,3 +57,69 @@ def test_incremental_equals_batch_across_restart_and_redelivery(spark, scratch):
     assert [r.order_id for r in back] == ["OLD"]
     counts = {r.reason: r.rows for r in load.reason_counts().collect()}
     assert counts == {"missing_geo": 2, "neg_or_zero_qty": 3, "neg_or_zero_price": 2, "bad_date": 1}
+
+
+def _same(a, b):
+    b = b.select(*a.columns)
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def _equals_batch(spark, load, rows, prior):
+    want = clean_raw(raw_frame(spark, rows))
+    assert _same(want.silver, load.silver())
+    assert _same(want.quarantine, load.quarantine())
+    assert _same(upsert_gold(prior, want.silver), load.gold())
+
+
+def test_version_split_over_batches_loses_no_line(spark, scratch):
+    # The second file's eight digits are no date; both files are made up.
+    odd_file = "landing/feed_0001/sales_20259901.csv"
+    rows = raw_rows({FILE_1: GOLDEN_LINES[FILE_1], odd_file: GOLDEN_LINES[FILE_2]})
+    prior = spark.createDataFrame([], GOLD_SCHEMA)
+    load = IncrementalLoad(spark, os.path.join(scratch, "split"), prior)
+    for i, part in enumerate((rows[:4], rows[4:14], rows[14:])):
+        load.process_batch(raw_frame(spark, part), i)
+    _equals_batch(spark, load, rows, prior)
+
+
+@pytest.mark.parametrize("table, moment", [
+    ("silver", "staged"), ("silver", "after"), ("quarantine", "before"), ("gold", "staged"), ("reason_counts", "after")])
+def test_stop_around_each_write_and_redo(spark, scratch, monkeypatch, table, moment):
+    prior = spark.createDataFrame([], GOLD_SCHEMA)
+    first = raw_rows(GOLDEN_LINES)
+    # Made-up correction: the file keeps two lines and moves one to another date.
+    fixed = raw_rows({FILE_1: [GOLDEN_LINES[FILE_1][2], ("K3", "20241230", "GEO02", "P002", "1", "500.0")]}, delivered=T1)
+    load = IncrementalLoad(spark, os.path.join(scratch, "stopped"), prior)
+    load.process_batch(raw_frame(spark, first), 0)
+    staged_replace, replace_partitions = sinks.staged_replace, sinks.replace_partitions
+
+    def stopping(session, df, path, *rest):
+        if os.path.basename(path) != table:
+            return staged_replace(session, df, path, *rest)
+        if moment == "after":
+            staged_replace(session, df, path, *rest)
+        if moment == "staged":
+            def stop(*args):
+                raise InterruptedError(table)
+            monkeypatch.setattr(sinks, "replace_partitions", stop)
+            staged_replace(session, df, path, *rest)
+        raise InterruptedError(table)
+
+    monkeypatch.setattr(sinks, "staged_replace", stopping)
+    with pytest.raises(InterruptedError):
+        load.process_batch(raw_frame(spark, fixed), 1)
+    monkeypatch.setattr(sinks, "staged_replace", staged_replace)
+    monkeypatch.setattr(sinks, "replace_partitions", replace_partitions)
+    load.process_batch(raw_frame(spark, fixed), 1)
+    _equals_batch(spark, load, first + fixed, prior)
+
+
+def test_hourly_counts_include_late_and_replayed_deliveries(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    early = raw_rows({FILE_1: GOLDEN_LINES[FILE_1]}, delivered=T0)
+    _land(spark, raw_rows({FILE_2: GOLDEN_LINES[FILE_2]}, delivered=T1), landing, 0)
+    _land(spark, early[:5], landing, 1)  # lands a day after its hour
+    _land(spark, early, landing, 2)
+    got = hourly_delivery_counts(spark, landing, os.path.join(scratch, "hourly")).collect()
+    assert {(r.window_start, r.file_versions, r.lines) for r in got} == {(T0, 1, 13), (T1, 1, 4)}
