@@ -153,9 +153,17 @@ def enforce_suite(report: DataFrame) -> None:
         raise QualityGateError(f"quality checks failed: {sorted(failed)}")
 
 
-def quality_check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_check_suite(spark: SparkSession, tables_dir: str, stop_on_failure: bool = False) -> DataFrame:
+    """The gold checks of a load over these tables, one row per check.
+
+    With ``stop_on_failure`` a failed check raises ``QualityGateError``, which
+    fails a scheduled job; without it the caller reads the report.
+    """
     layers = layers_of(spark, tables_dir, shared=True)
-    return gold_check_suite(spark, layers.gold, layers.quarantine)
+    report = materialize(spark, gold_check_suite(spark, layers.gold, layers.quarantine), "check-report")
+    if stop_on_failure:
+        enforce_suite(report)
+    return report
 
 
 def range_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,3 +130,13 @@ def test_counts_do_not_depend_on_partitioning(spark):
     a = clean_raw(raw).silver.orderBy("source_file", "line_no").collect()
     b = clean_raw(raw.repartition(7)).silver.orderBy("source_file", "line_no").collect()
     assert a == b
+
+
+def test_numbers_beyond_their_type_go_to_quarantine(spark):
+    # Made-up cells: a quantity beyond 64 bits and a price beyond a double.
+    lines = {FILE_1: [("B1", "20250101", "GEO01", "P001", "1e19", "1.0"), ("B2", "20250101", "GEO01", "P001", "1", "1e400"),
+                      ("B3", "20250101", "GEO01", "P001", "9000000000000000000", "1.0")]}
+    cleaned = clean_raw(raw_frame(spark, raw_rows(lines)))
+    assert {r.order_id: r._bad_reason for r in cleaned.quarantine.collect()} == {
+        "B1": "neg_or_zero_qty", "B2": "neg_or_zero_price"}
+    assert [r.quantity for r in cleaned.silver.collect()] == [9_000_000_000_000_000_000]

@@ -8,8 +8,8 @@ from ledgerline.operators.merge import last_row_per_key, merge_audit, upsert_gol
 from ledgerline.operators.monitor import append_if_absent, trend_snapshot
 from ledgerline.plans.gold import date_sort_key, sort_by_first_date, upsert_by_resolved_key
 from ledgerline.plans.layers import clean_raw
-from ledgerline.plans.quality import gold_check_suite
-from tests.fixtures import GOLD_SCHEMA, GOLDEN_LINES, raw_frame, raw_rows
+from ledgerline.plans.quality import QualityGateError, enforce_suite, gold_check_suite
+from tests.fixtures import FILE_1, GOLD_SCHEMA, GOLDEN_LINES, raw_frame, raw_rows
 
 D1 = dt.date(2025, 1, 1)
 
@@ -165,3 +165,23 @@ def test_epoch_ts_units_follow_the_column_maximum(spark):
     for df in (ms, s):
         got = df.select(date_sort_key(df, "ts").alias("t")).orderBy("t").collect()
         assert got[0].t.year == 2020 and got[1].t.year == 2023
+
+
+def test_failed_gold_check_stops_the_job(spark):
+    report = spark.createDataFrame([("row_count_check", 3.0, False), ("date_range_check", 0.0, True)],
+                                   "check_name string, value double, passed boolean")
+    with pytest.raises(QualityGateError, match="row_count_check"):
+        enforce_suite(report)
+    enforce_suite(report.filter("passed"))
+
+
+def test_upsert_keeps_further_columns_of_untouched_keys(spark):
+    # Made-up prior gold with one column more than silver fills.
+    prior = spark.createDataFrame(
+        [("A", dt.date(2025, 1, 1), "GEO01", "P001", 1, 1.0, 1.0, dt.date(2025, 1, 1), "x"),
+         ("B", dt.date(2025, 1, 1), "GEO02", "P001", 1, 1.0, 1.0, dt.date(2025, 1, 1), "y")],
+        GOLD_SCHEMA + ", campaign string")
+    silver = clean_raw(raw_frame(spark, raw_rows({FILE_1: [("C", "20250101", "GEO01", "P001", "2", "5.0")]}))).silver
+    got = upsert_gold(prior, silver)
+    assert {(r.order_id, r.campaign) for r in got.collect()} == {("C", None), ("B", "y")}
+    assert upsert_gold(got, silver).exceptAll(got).count() == 0
