@@ -1,11 +1,13 @@
 """Toxicity by compression distance.
 
-One Zstandard dictionary is trained on ordinary text, one on toxic text.  The
-toxic one also holds the ordinary content, so that plain windows compress alike
-with both and only toxic wording makes a difference.  Each window of a document is compressed with both; where the toxic dictionary
-saves bytes, the window contains toxic wording.  A small logistic model,
-calibrated on texts the dictionaries have not seen, turns the saved bytes into
-a probability.
+Two Zstandard dictionaries share a part trained on ordinary text, so that plain
+windows compress alike with both.  One also holds the words typical of toxic
+text: all whose share among toxic texts tells them from ordinary ones.
+Dictionaries trained on each class as it is tell the classes apart far less
+well, as toxic texts consist mostly of ordinary wording.  Each window of a
+document is compressed with both; where the toxic dictionary saves bytes, the
+window contains toxic wording.  A small logistic model, calibrated on texts the
+dictionaries have not seen, turns the saved bytes into a probability.
 """
 
 from __future__ import annotations
@@ -22,7 +24,13 @@ from pyspark.sql import functions as F
 from ledgerline.llm.texts import held_out, id_and_text, map_batches, read_corpus, utf8
 from ledgerline.session import WorkTables
 
-WINDOW_BYTES = 64
+# Windows overlap by more than a usual word, so that each word, or 20 bytes of a longer one, lies whole in one of them.
+# With its padding a window stays below the 63 bytes from which Zstandard also
+# codes single letters, which would hide what a word saves.
+WINDOW_BYTES = 48
+OVERLAP_BYTES = 20
+# Zstandard starts no match in the last bytes of its input; these take their place.
+PADDING = bytes(12)
 # Most labelled texts of each class that the dictionaries and thresholds are fitted on.
 SAMPLE_PER_CLASS = 3000
 TOXIC_FROM = 0.3
@@ -50,7 +58,7 @@ def _compressor(content: bytes):
     def settings():
         # Matches of six bytes and more: shorter ones are chance, not wording.
         return zstandard.ZstdCompressionParameters(
-            window_log=15, hash_log=13, chain_log=13, search_log=4, min_match=6, strategy=zstandard.STRATEGY_GREEDY,
+            window_log=20, hash_log=16, chain_log=16, search_log=4, min_match=6, strategy=zstandard.STRATEGY_GREEDY,
             write_content_size=False, write_checksum=False, write_dict_id=False)
 
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -60,15 +68,21 @@ def _compressor(content: bytes):
 
 def window_statistics(text: bytes, toxic, ordinary) -> list[float]:
     """Statistics of the bytes that the toxic dictionary saves, over all windows of one text."""
-    text = text.lower()
-    windows = [text[i:i + WINDOW_BYTES] for i in range(0, len(text), WINDOW_BYTES)] or [b""]
+    text = b" " + text.lower() + b" "
+    starts = range(0, max(1, len(text) - OVERLAP_BYTES), WINDOW_BYTES - OVERLAP_BYTES)
+    windows = [text[i:i + WINDOW_BYTES] + PADDING for i in starts]
     saved = np.fromiter((len(ordinary(w)) - len(toxic(w)) for w in windows), np.int64, len(windows))
-    shares = [float((saved >= least).mean()) for least in SAVED_BYTES]
-    hits = float((saved >= SAVED_BYTES[2]).sum())
-    return [1.0, min(float(saved.max()), 10.0) / 10, *[s ** 0.5 for s in shares], np.log1p(hits),
+    hits = [_separate_hits(saved >= least) for least in SAVED_BYTES]
+    return [1.0, min(float(saved.max()), 10.0) / 10, *[(n / len(windows)) ** 0.5 for n in hits], np.log1p(hits[2]),
             np.log1p(len(windows)) / 10]
 
 
+def _separate_hits(hit: np.ndarray) -> int:
+    """Number of hits, where two neighbouring windows count once, as they may share the word."""
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], hit, [0]))))
+    return int(((edges[1::2] - edges[::2] + 1) // 2).sum())
+
+
 def fit_toxicity(texts: list[bytes], toxic: list[int], toxic_share: float) -> ToxicityModel:
     """Fit on a bounded sample; ``toxic_share`` is the share of toxic texts among all labelled ones.
 

@@ -129,3 +129,13 @@ def test_toxicity_of_odd_texts(spark):
     rows = [(1, "a zogwump fool you zogwump fool"), (2, "rivers and trees"), (3, None), (4, ""), (5, "trees " * 20000)]
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
     assert scores[1] > 0.5 > max(scores[i] for i in (2, 3, 4, 5))
+
+
+def test_an_insult_counts_alike_at_every_offset():
+    # Invented sentences; "zogwump" stands for an insult.
+    texts = [f"plain words number {i} about trees and rivers".encode() + b" you zogwump fool" * (i % 2) for i in range(200)]
+    model = toxicity.fit_toxicity(texts, [i % 2 for i in range(200)], 0.5)
+    filler = "".join(random.Random(4).choices("0123456789", k=300)).encode()
+    moved = [filler[:at] + b" zogwump " + filler[at:] for at in range(100, 164)]
+    scores = [toxicity._scores([text], model, model.lengths())[0] for text in [*moved, b"zogwump " + filler, filler + b" zogwump"]]
+    assert min(scores) > 0.5 and max(scores[:64]) - min(scores[:64]) < 0.01
