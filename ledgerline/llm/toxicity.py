@@ -116,11 +116,13 @@ def _logit(share: float) -> float:
     return float(np.log(share / (1 - share)))
 
 
-def _typical_words(own: list[bytes], other: list[bytes], ratio: float = 8, most: int = 40, forms: int = 8) -> list[bytes]:
+def _typical_words(own: list[bytes], other: list[bytes], ratio: float = 8) -> list[bytes]:
     """Words typical of one class, the most telling last, where the compressor finds them soonest.
 
     Words are judged by their stems (first 4 to 8 characters), as many languages
-    inflect them; each telling stem brings its most frequent forms.
+    inflect them; each telling stem brings all its forms.  Stems far weaker than
+    the strongest one are left out: they are plain words of a toxic text that has
+    many near copies.
     """
     n_own, n_other = len(own), len(other)
     here, there = ([{w.decode(errors="replace") for w in t.split()} for t in part] for part in (own, other))
@@ -132,13 +134,12 @@ def _typical_words(own: list[bytes], other: list[bytes], ratio: float = 8, most:
     telling = sorted((s for s in gain if gain[s] >= least), key=lambda s: (-gain[s], s))
     chosen: list[str] = []
     for stem in telling:
-        if len(chosen) < most and not any(stem.startswith(c) or c.startswith(stem) for c in chosen):
+        if not any(stem.startswith(c) or c.startswith(stem) for c in chosen):
             chosen.append(stem)
     counts = Counter(w for words in here for w in words)
     found = []
     for stem in reversed(chosen):
-        variants = sorted((w for w in counts if w.startswith(stem)), key=lambda w: (counts[w], w))
-        found += [w.encode() for w in variants[-forms:]]
+        found += [w.encode() for w in sorted((w for w in counts if w.startswith(stem)), key=lambda w: (counts[w], w))]
     return found
 
 

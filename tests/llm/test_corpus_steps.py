@@ -139,3 +139,13 @@ def test_an_insult_counts_alike_at_every_offset():
     moved = [filler[:at] + b" zogwump " + filler[at:] for at in range(100, 164)]
     scores = [toxicity._scores([text], model, model.lengths())[0] for text in [*moved, b"zogwump " + filler, filler + b" zogwump"]]
     assert min(scores) > 0.5 and max(scores[:64]) - min(scores[:64]) < 0.01
+
+
+def test_all_typical_words_are_learnt():
+    # Made-up words stand for 60 insults and for 12 forms of one more.
+    insults = [f"{a}{b}rgump" for a in "bcdfghjklm" for b in "aeiouy"]
+    forms = [f"zogwump{end}" for end in "abcdefghijkl"]
+    toxic = [f"plain words about {w} trees".encode() for w in sorted(insults * 20 + forms * 2)]
+    texts = toxic + [b"plain words about trees"] * 1200
+    model = toxicity.fit_toxicity(texts, [1] * len(toxic) + [0] * 1200, 0.5)
+    assert all(f" {w} ".encode() in model.toxic for w in insults + forms)
