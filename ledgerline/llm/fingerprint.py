@@ -7,7 +7,8 @@ adding or subtracting its vector.
 
 The vector has two parts: four 60-bit numbers hashed from the whole paragraph,
 which tell texts apart, and 120 counters of 20 bits that count, for each bit of
-a hash, the short runs of words having it.  The counters' distance from half the
+a hash, the short runs of words having it.  A run starts at each word, so a word
+put in or left out changes only the runs around it.  The counters' distance from half the
 runs behaves like random signs, so products of two fingerprints estimate how
 many runs the texts share.
 """
@@ -21,12 +22,16 @@ from ledgerline.llm.ordering import running_totals
 from ledgerline.llm.texts import id_and_text, read_corpus
 from ledgerline.session import WorkTables
 
-# A run is at most three words of one paragraph.
-RUN_PATTERN = r"[^ \n]+(?: +[^ \n]+){0,2}"
+# At each word, group 1 is the run that starts there: at most three words of one paragraph.
+RUN_PATTERN = r"(?=([^ \n]++(?: ++[^ \n]++){0,2}))[^ \n]++"
 MODULUS_MASK = (1 << 60) - 1
-# One bit at the foot of each of three 20-bit counters.
-COUNTER_FEET = 1 | 1 << 20 | 1 << 40
 COUNTER_MASK = (1 << 20) - 1
+# The highest bit of each of three 20-bit counters.
+COUNTER_TOPS = 1 << 19 | 1 << 39 | 1 << 59
+# Hashes are first counted in blocks, with ten narrow counters of six bits in a number.
+NARROW_BITS = 6
+NARROW_MASK = BLOCK_RUNS = (1 << NARROW_BITS) - 1
+NARROW_FEET = sum(1 << i for i in range(0, 60, NARROW_BITS))
 DIGESTS = 4
 # Positions 0 to 3 hold the paragraph digests, 4 the number of runs, the rest 40 times three counters.
 WIDTH = DIGESTS + 1 + 40
@@ -38,14 +43,36 @@ def text_vector(text: Column) -> Column:
     digests = F.aggregate(
         paragraphs, F.array(*[F.lit(0).cast("long")] * DIGESTS),
         lambda total, p: F.transform(total, lambda t, i: (t + F.xxhash64(i, p).bitwiseAND(F.lit(MODULUS_MASK))).bitwiseAND(F.lit(MODULUS_MASK))))
-    runs = F.regexp_extract_all(text, F.lit(RUN_PATTERN), F.lit(0))
+    runs = F.regexp_extract_all(text, F.lit(RUN_PATTERN), F.lit(1))
+    # The lambda binds the runs, which would else be extracted again for each block of them.
+    counted = F.transform(F.array(runs), lambda known: F.concat(
+        F.array(F.size(known).cast("long")), _bit_counters(known, 1), _bit_counters(known, 2)))[0]
+    return F.concat(digests, counted)
+
+
+def _bit_counters(runs: Column, salt: int) -> Column:
+    """How many runs have each of 60 hash bits: 20 longs, number i with the counters of bits i, i + 20 and i + 40."""
+    def every_sixth(hashes: Column, i: int) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + F.call_function(
+            "shiftrightunsigned", h, F.lit(i)).bitwiseAND(F.lit(NARROW_FEET)))
+
+    def narrow(block: Column) -> Column:
+        hashes = F.array(F.transform(block, lambda r: F.xxhash64(F.lit(salt), r)))
+        return F.transform(hashes, lambda h: F.array(*[every_sixth(h, i) for i in range(NARROW_BITS)]))[0]
+
+    def wide(counts: Column, i: int) -> Column:
+        parts = [F.shiftleft(F.shiftright(counts[bit % NARROW_BITS], bit - bit % NARROW_BITS).bitwiseAND(F.lit(NARROW_MASK)), bit - i)
+                 for bit in (i, i + 20, i + 40)]
+        return parts[0] + parts[1] + parts[2]
 
-    def counters(salt: int) -> Column:
-        hashes = F.transform(runs, lambda r: F.xxhash64(F.lit(salt), r))
-        return F.aggregate(hashes, F.array(*[F.lit(0).cast("long")] * 20), lambda total, h: F.transform(
-            total, lambda t, i: (t + F.call_function("shiftrightunsigned", h, i).bitwiseAND(F.lit(COUNTER_FEET))).bitwiseAND(F.lit(MODULUS_MASK))))
+    def add(total: Column, more: Column) -> Column:
+        # The top bits are added without carry, so that no counter runs over into the next.
+        return (total.bitwiseAND(F.lit(MODULUS_MASK ^ COUNTER_TOPS)) + more).bitwiseXOR(total.bitwiseAND(F.lit(COUNTER_TOPS)))
 
-    return F.concat(digests, F.array(F.size(runs).cast("long")), counters(1), counters(2))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(runs), F.lit(1)), F.lit(BLOCK_RUNS))
+    blocks = F.transform(starts, lambda start: narrow(F.slice(runs, start, F.lit(BLOCK_RUNS))))
+    return F.aggregate(blocks, F.array(*[F.lit(0).cast("long")] * 20), lambda total, counts: F.zip_with(
+        total, F.array(*[wide(counts, i) for i in range(20)]), add))
 
 
 def add_vectors(a: Column, b: Column, sign: int = 1) -> Column:

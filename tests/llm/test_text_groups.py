@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import xxhash
@@ -96,6 +97,26 @@ def test_fingerprints_ignore_order_and_add_up(spark):
     assert (result[0], result[1], result[2]) == (found[1].vector, found[3].vector, 1.0)
 
 
+def test_likeness_survives_a_word_put_in_at_the_start(spark):
+    words = [f"w{i}" for i in range(400)]
+    rows = [(1, " ".join(words)), (2, " ".join(["new", *words])), (3, " ".join(f"v{i}" for i in range(400)))]
+    found = {r.doc_id: r.vector for r in fingerprint.fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    pair = spark.createDataFrame([(found[1], found[2], found[3])], "a array<long>, b array<long>, c array<long>")
+    near, far = pair.select(fingerprint.likeness(F.col("a"), F.col("b")), fingerprint.likeness(F.col("a"), F.col("c"))).first()
+    assert near > 0.9 and far < 0.4
+
+
+def test_counters_hold_the_bits_of_every_run(spark):
+    texts = ["a b  c d\ne", "", " ".join(f"w{i}" for i in range(200))]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in fingerprint.fingerprints(frame).collect():
+        lines = [re.findall("[^ ]+", line) for line in texts[row.doc_id].split("\n")]
+        runs = [" ".join(line[i:i + 3]).replace("b c", "b  c") for line in lines for i in range(len(line))]
+        hashes = [r.h for r in spark.createDataFrame([(r,) for r in runs], "run string").select(F.xxhash64(F.lit(1), "run").alias("h")).collect()]
+        assert row.vector[4] == len(runs)
+        assert row.vector[5:25] == [sum(sum(h >> i + s & 1 for h in hashes) << s for s in (0, 20, 40)) for i in range(20)]
+
+
 def test_run_hashes_do_not_depend_on_the_place():
     words = passages.word_hashes([b"a", b"b", b"c", b"a", b"b", b"c"])
     hashes = passages.run_hashes(words, 3)
