@@ -106,20 +106,21 @@ def rejected_lines(tagged: DataFrame) -> DataFrame:
 
 
 def first_per_order(valid: DataFrame, cells: list[str]) -> DataFrame:
-    """The lowest valid line per (file, order id); missing ids are one group."""
+    """The lowest valid line per (file version, order id); missing ids are one group."""
     rest = [c for c in cells if c != "order_id"]
-    first = valid.groupBy("source_file", "order_id").agg(
-        F.min(F.struct("line_no", "delivered_at", *rest)).alias("_first")
+    first = valid.groupBy("source_file", "delivered_at", "order_id").agg(
+        F.min(F.struct("line_no", *rest)).alias("_first")
     )
     return first.select(
-        "source_file", F.col("_first.line_no").alias("line_no"), "order_id",
-        *[F.col(f"_first.{c}").alias(c) for c in ["delivered_at", *rest]],
+        "source_file", F.col("_first.line_no").alias("line_no"), "order_id", "delivered_at",
+        *[F.col(f"_first.{c}").alias(c) for c in rest],
     )
 
 
-def silver_projection(first: DataFrame) -> DataFrame:
+def silver_projection(first: DataFrame, *also: str) -> DataFrame:
     """Typed silver row: numbers parsed (missing as 0), quantity truncated toward
-    zero, revenue = quantity x unit_price, processed_at = the file's day."""
+    zero, revenue = quantity x unit_price, processed_at = the file's day.
+    ``also`` names further columns to keep."""
     quantity = F.coalesce(truncate_to_long(parse_number(F.col("quantity"))), F.lit(0).cast("long"))
     price = F.coalesce(parse_number(F.col("unit_price")), F.lit(0.0))
     return first.select(
@@ -128,25 +129,25 @@ def silver_projection(first: DataFrame) -> DataFrame:
         "geo_id", "product_id",
         quantity.alias("quantity"), price.alias("unit_price"),
         (quantity * price).alias("revenue_jpy"),
-        file_day(F.col("source_file")).alias("processed_at"),
+        file_day(F.col("source_file")).alias("processed_at"), *also,
     )
 
 
-def quarantine_projection(rejected: DataFrame, cells: list[str]) -> DataFrame:
-    """Rejected lines with their delivered text, reasons and source file."""
+def quarantine_projection(rejected: DataFrame, cells: list[str], *also: str) -> DataFrame:
+    """Rejected lines with their delivered text, reasons, source file and the columns ``also``."""
     return rejected.select(
         "source_file", "line_no",
         *[F.col(f"delivered.{c}").alias(c) for c in cells],
-        "_bad_reason",
+        "_bad_reason", *also,
     )
 
 
-def silver_from_tagged(tagged: DataFrame, cells: list[str]) -> DataFrame:
-    return silver_projection(first_per_order(valid_lines(tagged), cells))
+def silver_from_tagged(tagged: DataFrame, cells: list[str], *also: str) -> DataFrame:
+    return silver_projection(first_per_order(valid_lines(tagged), cells), *also)
 
 
-def quarantine_from_tagged(tagged: DataFrame, cells: list[str]) -> DataFrame:
-    return quarantine_projection(rejected_lines(tagged), cells)
+def quarantine_from_tagged(tagged: DataFrame, cells: list[str], *also: str) -> DataFrame:
+    return quarantine_projection(rejected_lines(tagged), cells, *also)
 
 
 def reason_list(reasons: Column) -> Column:
