@@ -18,6 +18,11 @@ SALES_CELLS = ("order_id", "order_date", "geo_id", "product_id", "quantity", "un
 # The six columns every sales file is expected to carry.
 EXPECTED_COLUMNS = ("order_id", "order_date", "geo_id", "product_id", "quantity", "unit_price")
 
+# Columns of lines that come from files of differing layouts: the expected columns
+# that the line's file lacks, and the cells of its further columns.
+ABSENT_COLUMNS = "absent_columns"
+FURTHER_CELLS = "further_cells"
+
 
 def missing_to_null(c: Column, tokens=MISSING_TOKENS) -> Column:
     """The cell with every missing token turned into null."""

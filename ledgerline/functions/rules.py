@@ -28,24 +28,31 @@ def missing_geo(geo_id: Column) -> Column:
     return geo_id.isNull() | is_blank(geo_id)
 
 
-def not_positive_number(c: Column, fits: Callable[[Column], Column], column_absent: bool = False) -> Column:
+def not_positive_number(c: Column, fits: Callable[[Column], Column]) -> Column:
     """Present and either not a number, at most 0 or too large for its silver
-    type (``fits``); a missing cell passes.  A column the file never had fails
-    on every line."""
-    if column_absent:
-        return F.lit(True)
+    type (``fits``); a missing cell passes."""
     value = parse_number(c)
     return c.isNotNull() & (value.isNull() | (value <= F.lit(0.0)) | ~fits(value))
 
 
-def rule_columns(absent: Iterable[str] = ()) -> list[tuple[str, Column]]:
-    """(reason name, failing predicate) over normalised columns, in tag order."""
+def rule_columns(absent: Iterable[str] = (), absent_text: Column | None = None) -> list[tuple[str, Column]]:
+    """(reason name, failing predicate) over normalised columns, in tag order.
+
+    A quantity or price column that a file never had fails on every line:
+    ``absent`` names such columns for all lines, ``absent_text`` for each line.
+    """
     absent = set(absent)
+
+    def lacks(name: str) -> Column:
+        if absent_text is None:
+            return F.lit(name in absent)
+        return F.coalesce(F.array_contains(F.split(absent_text, ","), name), F.lit(name in absent))
+
     return [
         ("bad_date", bad_date(F.col("order_date"))),
         ("missing_geo", missing_geo(F.col("geo_id"))),
-        ("neg_or_zero_qty", not_positive_number(F.col("quantity"), fits_long, "quantity" in absent)),
-        ("neg_or_zero_price", not_positive_number(F.col("unit_price"), fits_double, "unit_price" in absent)),
+        ("neg_or_zero_qty", lacks("quantity") | not_positive_number(F.col("quantity"), fits_long)),
+        ("neg_or_zero_price", lacks("unit_price") | not_positive_number(F.col("unit_price"), fits_double)),
     ]
 
 

@@ -18,7 +18,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.cells import EXPECTED_COLUMNS, delivered_text, missing_to_null, missing_token_code
+from ledgerline.functions.cells import (
+    ABSENT_COLUMNS, EXPECTED_COLUMNS, delivered_text, missing_to_null, missing_token_code,
+)
 from ledgerline.functions.dates import parse_date8
 from ledgerline.functions.files import file_day
 from ledgerline.functions.numbers import parse_number, truncate_to_long
@@ -84,7 +86,8 @@ def drop_exact_copies(lines: DataFrame, cells: list[str]) -> DataFrame:
 
 def tag_reasons(kept: DataFrame, absent: Iterable[str] = ()) -> DataFrame:
     """Add ``_bad_reason``: failed rule names joined by ',', empty when valid."""
-    return kept.withColumn("_bad_reason", reason_text(rule_columns(absent)))
+    by_line = F.col(ABSENT_COLUMNS) if ABSENT_COLUMNS in kept.columns else None
+    return kept.withColumn("_bad_reason", reason_text(rule_columns(absent, by_line)))
 
 
 def clean_lines(current: DataFrame) -> tuple[DataFrame, list[str]]:

@@ -1,80 +1,41 @@
 """Reading a landing folder of daily sales CSV files into raw-line form.
 
 Each file is matched to columns by its own header (files may reorder columns
-or carry extras), every cell stays text, and each data line gets its 1-based
+or carry extras), every cell stays text, and each record gets its 1-based
 position in the file.  The result has the raw_sales shape: source_file,
 delivered_at (the file's modification time), line_no and the text cells.
 
-Line numbers are derived without gathering a file in one task: within one
-input split, ``monotonically_increasing_id`` numbers rows consecutively; the
-split's offset in its file comes from a small per-split count table.
+A file is read whole by one task, since a quoted cell may hold line breaks and
+only the text before a line tells whether it starts a record.  Files are read
+side by side; one of them must fit in a task's memory.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.cells import EXPECTED_COLUMNS
+from ledgerline.functions.cells import EXPECTED_COLUMNS, FURTHER_CELLS
 from ledgerline.functions.files import DAILY_FILE_PATTERN
-from ledgerline.session import broadcast_if_small
-
-
-def _numbered_lines(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    text = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob)
-            .text(folder)
-            .select("value", F.col("_metadata.file_path").alias("path"),
-                    F.col("_metadata.file_block_start").alias("block"),
-                    F.col("_metadata.file_modification_time").alias("delivered_at"),
-                    F.monotonically_increasing_id().alias("_id")))
-    splits = text.groupBy("path", "block").agg(F.min("_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-    before = (F.sum("n").over(Window.partitionBy("path").orderBy("block")
-                              .rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = broadcast_if_small(splits.select("path", "block", "first_id", F.coalesce(before, F.lit(0)).alias("offset")))
-    return text.join(offsets, ["path", "block"]).select(
-        "path", "delivered_at", "value",
-        (F.col("offset") + F.col("_id") - F.col("first_id") + 1).alias("file_line"),
-    )
+from ledgerline.sources.csv_text import cell_of, csv_records, sales_lines
 
 
-def _parsed(df: DataFrame, sep: str, width: int) -> DataFrame:
-    """Adds ``cells``: the line parsed once by Spark's CSV parser (quotes
-    honoured) as an array of ``width`` text cells, null beyond the line's end."""
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = df.withColumn("_rec", F.from_csv(F.col("value"), schema, {"sep": sep, "mode": "PERMISSIVE"}))
-    return parsed.withColumn("cells", F.array(*[F.col(f"_rec.c{i}") for i in range(width)])).drop("_rec")
+def landed_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """The files under ``folder``: file_path, landed_at and content, their whole text."""
+    text = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob).text(folder, wholetext=True)
+    return text.select(F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "").alias("file_path"),
+                       F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("content"))
 
 
-def read_daily_csv(spark: SparkSession, folder: str, glob: str = "*.csv", sep: str = ",",
-                   max_columns: int | None = None) -> DataFrame:
+def read_daily_csv(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """Accepted daily files (``sales_YYYYMMDD.csv``) under ``folder`` as raw lines.
 
-    Each line is parsed as one CSV record (quoted cells may hold the
-    separator; a record must not span lines); a cell missing from a short line
-    is null and blank lines are skipped.  The widest header sets the number of
-    columns unless ``max_columns`` does.  Extra header columns are kept beside the expected ones, by name.
+    A cell missing from a short record is null and blank lines are skipped.
+    Further columns are kept beside the expected ones, by name; of names that
+    differ only in case the first in text order is kept.  ``absent_columns``
+    names the expected columns that a line's file lacks.
     """
-    text = _numbered_lines(spark, folder, glob).filter(F.col("path").rlike(DAILY_FILE_PATTERN))
-    if max_columns is None:
-        widest = text.filter(F.col("file_line") == 1).agg(F.max(F.size(F.split("value", re.escape(sep))))).first()[0]
-        max_columns = widest or len(EXPECTED_COLUMNS)
-    lines = _parsed(text, sep, max_columns)
-    headers = broadcast_if_small(
-        lines.filter(F.col("file_line") == 1).select(
-            "path", F.col("cells").alias("header")))
-    names = [r[0] for r in headers.select(F.explode("header")).distinct().collect() if r[0]]  # bounded by header widths
-    extras = sorted(n for n in names if n not in EXPECTED_COLUMNS)
-    data = lines.filter((F.col("file_line") > 1) & (F.trim("value") != "")).join(headers, "path")
-
-    def cell(name):
-        pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        return F.when(pos > 0, F.element_at(F.col("cells"), pos))
-
-    return data.select(
-        F.regexp_replace(F.col("path"), r"^file:", "").alias("source_file"),
-        "delivered_at",
-        (F.col("file_line") - 1).cast("long").alias("line_no"),
-        *[cell(c).alias(c) for c in (*EXPECTED_COLUMNS, *extras)],
-    )
+    records = csv_records(landed_files(spark, folder, glob).filter(F.col("file_path").rlike(DAILY_FILE_PATTERN)))
+    names = [r[0] for r in records.filter("line_no = 0").select(F.explode("header")).distinct().collect() if r[0]]  # bounded by header widths
+    further = {name.lower(): name for name in sorted(names, reverse=True) if name.lower() not in EXPECTED_COLUMNS}
+    return sales_lines(records, [cell_of(name).alias(name) for name in sorted(further.values())]).drop(FURTHER_CELLS)
