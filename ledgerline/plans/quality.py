@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import functools
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.cells import is_missing
 from ledgerline.operators import checks as C
 from ledgerline.operators.contracts import (
-    GOLD_CONTRACT, SILVER_CONTRACT, Contract, coercion_checks, contract_findings, contract_report,
-    duplicate_key_rows, summarize_findings,
+    GOLD_CONTRACT, SALES_CELLS_CONTRACT, SILVER_CONTRACT, Contract, coercion_checks, contract_findings,
+    contract_report, contract_violations, duplicate_key_rows, summarize_findings,
 )
 from ledgerline.plans.gold import layers_of
 from ledgerline.plans.layers import clean_raw
@@ -180,11 +183,25 @@ def unknown_geo_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.unknown_codes(silver, read_table(spark, tables_dir, "geo_areas"), "geo_id")
 
 
-def coerce_to_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per raw column: present cells, cells that convert to the silver type, and lost ones."""
+def table_contract_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table against the JSON contracts declared for it: rows that break a rule, per column and rule.
+
+    The contracts are configuration, a few rows that the job's driver reads;
+    their columns, types, formats and limits become the checks.
+    """
+    declared: dict[str, dict[str, Contract]] = {}
+    for row in read_table(spark, tables_dir, "table_contracts").collect():
+        declared.setdefault(row["table_name"], {})[row["contract_name"]] = Contract.from_dict(json.loads(row["contract"]))
+    audits = [contract_violations(read_table(spark, tables_dir, table), contracts) for table, contracts in sorted(declared.items())]
+    none = spark.createDataFrame([], "contract_name string, column_name string, rule string, violations bigint")
+    return functools.reduce(DataFrame.unionByName, audits, none)
+
+
+def coerce_to_contract(spark: SparkSession, tables_dir: str, contract: Contract = SALES_CELLS_CONTRACT) -> DataFrame:
+    """Per raw column: present cells, cells that convert to the contract's type, and lost ones."""
     raw = read_table(spark, tables_dir, "raw_sales")
     aggs, rows = [], []
-    for name, convert in coercion_checks():
+    for name, convert in coercion_checks(contract):
         c = F.col(name)
         present = ~is_missing(c)
         aggs += [F.count_if(present).alias(f"{name}__p"),
