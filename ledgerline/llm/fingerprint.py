@@ -6,7 +6,7 @@ have equal fingerprints in any order, and a paragraph is inserted or deleted by
 adding or subtracting its vector.
 
 The vector has two parts: four 60-bit numbers hashed from the whole paragraph,
-which tell texts apart, and 120 counters of 20 bits that count, for each bit of
+which tell texts apart, and 120 counters of 30 bits that count, for each bit of
 a hash, the short runs of words having it.  A run starts at each word, so a word
 put in or left out changes only the runs around it.  The counters' distance from half the
 runs behaves like random signs, so products of two fingerprints estimate how
@@ -25,20 +25,23 @@ from ledgerline.session import WorkTables
 # At each word, group 1 is the run that starts there: at most three words of one paragraph.
 RUN_PATTERN = r"(?=([^ \n]++(?: ++[^ \n]++){0,2}))[^ \n]++"
 MODULUS_MASK = (1 << 60) - 1
-COUNTER_MASK = (1 << 20) - 1
-# The highest bit of each of three 20-bit counters.
-COUNTER_TOPS = 1 << 19 | 1 << 39 | 1 << 59
+# A text of two gigabytes, the most that a cell holds, has fewer words than a counter can count.
+COUNTER_BITS = 30
+COUNTER_MASK = (1 << COUNTER_BITS) - 1
+# The highest bit of both counters in a number.
+COUNTER_TOPS = 1 << 29 | 1 << 59
 # Hashes are first counted in blocks, with ten narrow counters of six bits in a number.
 NARROW_BITS = 6
 NARROW_MASK = BLOCK_RUNS = (1 << NARROW_BITS) - 1
 NARROW_FEET = sum(1 << i for i in range(0, 60, NARROW_BITS))
 DIGESTS = 4
-# Positions 0 to 3 hold the paragraph digests, 4 the number of runs, the rest 40 times three counters.
-WIDTH = DIGESTS + 1 + 40
+# Positions 0 to 3 hold the paragraph digests, 4 the number of runs, the rest 60 times two counters.
+COUNTERS = 60
+WIDTH = DIGESTS + 1 + COUNTERS
 
 
 def text_vector(text: Column) -> Column:
-    """The summed vector of a text as an array of 45 longs."""
+    """The summed vector of a text as an array of 65 longs."""
     paragraphs = F.split(text, "\n")
     digests = F.aggregate(
         paragraphs, F.array(*[F.lit(0).cast("long")] * DIGESTS),
@@ -51,7 +54,7 @@ def text_vector(text: Column) -> Column:
 
 
 def _bit_counters(runs: Column, salt: int) -> Column:
-    """How many runs have each of 60 hash bits: 20 longs, number i with the counters of bits i, i + 20 and i + 40."""
+    """How many runs have each of 60 hash bits: 30 longs, number i with the counters of bits i and i + 30."""
     def every_sixth(hashes: Column, i: int) -> Column:
         return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + F.call_function(
             "shiftrightunsigned", h, F.lit(i)).bitwiseAND(F.lit(NARROW_FEET)))
@@ -62,8 +65,8 @@ def _bit_counters(runs: Column, salt: int) -> Column:
 
     def wide(counts: Column, i: int) -> Column:
         parts = [F.shiftleft(F.shiftright(counts[bit % NARROW_BITS], bit - bit % NARROW_BITS).bitwiseAND(F.lit(NARROW_MASK)), bit - i)
-                 for bit in (i, i + 20, i + 40)]
-        return parts[0] + parts[1] + parts[2]
+                 for bit in (i, i + COUNTER_BITS)]
+        return parts[0] + parts[1]
 
     def add(total: Column, more: Column) -> Column:
         # The top bits are added without carry, so that no counter runs over into the next.
@@ -71,8 +74,8 @@ def _bit_counters(runs: Column, salt: int) -> Column:
 
     starts = F.sequence(F.lit(1), F.greatest(F.size(runs), F.lit(1)), F.lit(BLOCK_RUNS))
     blocks = F.transform(starts, lambda start: narrow(F.slice(runs, start, F.lit(BLOCK_RUNS))))
-    return F.aggregate(blocks, F.array(*[F.lit(0).cast("long")] * 20), lambda total, counts: F.zip_with(
-        total, F.array(*[wide(counts, i) for i in range(20)]), add))
+    return F.aggregate(blocks, F.array(*[F.lit(0).cast("long")] * COUNTER_BITS), lambda total, counts: F.zip_with(
+        total, F.array(*[wide(counts, i) for i in range(COUNTER_BITS)]), add))
 
 
 def add_vectors(a: Column, b: Column, sign: int = 1) -> Column:
@@ -82,12 +85,12 @@ def add_vectors(a: Column, b: Column, sign: int = 1) -> Column:
     """
     def entry(x: Column, y: Column) -> Column:
         parts = [(F.shiftright(x, s).bitwiseAND(F.lit(COUNTER_MASK)) + sign * F.shiftright(y, s).bitwiseAND(F.lit(COUNTER_MASK)))
-                 .bitwiseAND(F.lit(COUNTER_MASK)) * F.lit(1 << s) for s in (0, 20, 40)]
-        return parts[0] + parts[1] + parts[2]
+                 .bitwiseAND(F.lit(COUNTER_MASK)) * F.lit(1 << s) for s in (0, COUNTER_BITS)]
+        return parts[0] + parts[1]
 
     plain = F.zip_with(F.slice(a, 1, DIGESTS + 1), F.slice(b, 1, DIGESTS + 1),
                        lambda x, y: (x + sign * y).bitwiseAND(F.lit(MODULUS_MASK)))
-    return F.concat(plain, F.zip_with(F.slice(a, DIGESTS + 2, 40), F.slice(b, DIGESTS + 2, 40), entry))
+    return F.concat(plain, F.zip_with(F.slice(a, DIGESTS + 2, COUNTERS), F.slice(b, DIGESTS + 2, COUNTERS), entry))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -99,8 +102,8 @@ def likeness(a: Column, b: Column) -> Column:
         return 2.0 * F.shiftright(value, shift).bitwiseAND(F.lit(COUNTER_MASK)) - F.element_at(vector, DIGESTS + 1)
 
     def products(x: Column, y: Column, of_x: Column, of_y: Column) -> Column:
-        return F.aggregate(F.zip_with(F.slice(x, DIGESTS + 2, 40), F.slice(y, DIGESTS + 2, 40), lambda p, q: sum(
-            (signs(of_x, p, s) * signs(of_y, q, s) for s in (20, 40)), signs(of_x, p, 0) * signs(of_y, q, 0))),
+        return F.aggregate(F.zip_with(F.slice(x, DIGESTS + 2, COUNTERS), F.slice(y, DIGESTS + 2, COUNTERS), lambda p, q:
+            signs(of_x, p, 0) * signs(of_y, q, 0) + signs(of_x, p, COUNTER_BITS) * signs(of_y, q, COUNTER_BITS)),
             F.lit(0.0), lambda total, p: total + p)
 
     common, both = products(a, b, a, b), products(a, a, a, a) + products(b, b, b, b)

@@ -3,8 +3,9 @@
 Each half of the unit vectors has a codebook of its own; a pair of codes is a
 cell of the product grid.  From every vector a multi-sequence traversal visits
 the cells in the order of their distance, as far as the target recall needs.
-Cells that are visited from each other are compared block by block, with exact
-cosines in double precision.  A comparison reports for each vector the number of
+A vector is sent only to the cells it visits and compared there with the vectors at
+home, block by block, with exact cosines in double precision.  A pair that meets in
+both its cells counts in one of them.  A comparison reports for each vector the number of
 its links and one representative of those it is connected with, never the pairs.
 """
 
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
@@ -133,9 +134,10 @@ def _matrix(units: list[bytes]) -> np.ndarray:
 
 
 def _linked(ids: np.ndarray, weights: np.ndarray, x: np.ndarray, other_ids: np.ndarray, other_weights: np.ndarray,
-            y: np.ndarray, same: bool, least_cosine: float) -> Iterator[tuple[int, int, int]]:
-    """(vector, its links, representative of its connected part) within one pair of blocks."""
-    near = x @ y.T >= least_cosine
+            y: np.ndarray, same: bool, elsewhere: np.ndarray, least_cosine: float) -> Iterator[tuple[int, int, int]]:
+    """(vector, its links, representative of its connected part) within one pair of blocks,
+    without the pairs that count ``elsewhere``."""
+    near = (x @ y.T >= least_cosine) & ~elsewhere
     if same:
         np.fill_diagonal(near, False)
     rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
@@ -198,32 +200,47 @@ def _links_of_width(vectors: DataFrame, largest: int, work: WorkTables, least_co
     placed = map_batches(vectors.select("label", "id", "weight", "unit"), place,
                          "label string, id long, weight long, unit binary, cell int, visited array<int>")
     placed = work.save(placed, "placed")
-    seen = placed.select("label", "cell", F.explode("visited").alias("other"))
-    pairs = seen.select("label", F.least("cell", "other").alias("cell"), F.greatest("cell", "other").alias("other")).distinct()
-    # A cell of any size is dealt into blocks of about the same number of vectors.
-    parts = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("parts"))
-    blocks = (placed.join(parts, ["label", "cell"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-              .groupBy("label", "cell", "part").agg(F.collect_list(F.struct("id", "weight", "unit")).alias("members")))
-    blocks = work.save(blocks, "blocks")
-    others = blocks.select("label", F.col("cell").alias("other"), F.col("part").alias("other_part"), F.col("members").alias("other_members"))
-    compared = (pairs.join(blocks, ["label", "cell"]).join(others, ["label", "other"])
-                .filter("cell < other or part <= other_part")
-                .select("members", "other_members", F.expr("cell = other and part = other_part").alias("same")))
+    # A cell's vectors and its guests, however many, are dealt into blocks of about the same size.
+    nowhere = F.array().cast("array<int>")
+    guests = placed.select("label", F.explode("visited").alias("at"), "id", "weight", "unit", "cell").filter("at <> cell")
+    homes = work.save(_blocks(placed.withColumn("at", F.col("cell")), F.col("visited")), "homes")
+    met = _blocks(guests, nowhere).withColumn("own", F.lit(False)).union(homes.withColumn("own", F.lit(True)))
+    met = met.select("label", "at", F.col("part").alias("met_part"), F.col("members").alias("met"), "own")
+    compared = homes.join(met, ["label", "at"]).filter("not own or part <= met_part").select(
+        "members", "met", "at", F.expr("own and part = met_part").alias("same"))
 
     def compare(batch: pa.RecordBatch) -> dict:
         rows = []
-        for i, same in enumerate(batch.column(2).to_pylist()):
+        for i, (cell, same) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
+            home, guest = batch.column(0)[i].values, batch.column(1)[i].values
             sides = []
-            for column in (0, 1):
-                members = batch.column(column)[i].values
+            for members in (home, guest):
                 sides += [np.asarray(members.field("id")), np.asarray(members.field("weight")), _matrix(members.field("unit").to_pylist())]
-            rows += _linked(*sides, same, least_cosine)
+            came_from = np.asarray(guest.field("cell"))
+            rows += _linked(*sides, same, _met_before(cell, home.field("visited").to_pylist(), came_from), least_cosine)
         ids, links, roots = zip(*rows) if rows else ((), (), ())
         return {"vec_id": ids, "links": links, "root": roots}
 
     return work.save(map_batches(compared, compare, "vec_id long, links long, root long"), "links", BATCH_PAIRS)
 
 
+def _met_before(cell: int, visited: list[list[int]], came_from: np.ndarray) -> np.ndarray:
+    """Which pairs of a vector at home in ``cell`` and a guest also meet in the guest's cell, a lower one."""
+    lower, place = np.unique(came_from, return_inverse=True)
+    goes = np.zeros((len(visited), len(lower)), bool)
+    for i, cells in enumerate(visited):
+        goes[i] = np.isin(lower, cells)
+    return (goes & (lower < cell))[:, place]
+
+
+def _blocks(vectors: DataFrame, visited: Column) -> DataFrame:
+    """Vectors gathered by label and the cell they are ``at``, in parts of about BLOCK_VECTORS."""
+    parts = vectors.groupBy("label", "at").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("parts"))
+    member = F.struct("id", "weight", "unit", "cell", visited.alias("visited"))
+    return (vectors.join(parts, ["label", "at"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+            .groupBy("label", "at", "part").agg(F.collect_list(member).alias("members")))
+
+
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group near-duplicate embeddings: vec_id, n_links, component_id, kept."""
     work = WorkTables(spark, "vectors")

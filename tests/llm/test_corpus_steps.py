@@ -106,6 +106,28 @@ def test_linked_vectors_equal_all_pairs(spark):
     assert sum(got[i].n_links for i in unit) >= 0.9 * sum(map(len, links.values()))
 
 
+def test_index_of_many_cells_finds_links_and_groups_with_few_visits(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_VECTORS", 60)
+    rng = np.random.default_rng(7)
+    base = rng.normal(size=(700, 12))
+    x = (base[rng.integers(0, 700, 4000)] + 0.15 * rng.normal(size=(4000, 12)))
+    units = x / np.linalg.norm(x, axis=1)[:, None]
+    docs = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r for r in vectors.linked_vectors(docs, WorkTables(spark, "test")).collect()}
+    near = units @ units.T >= 0.93
+    np.fill_diagonal(near, False)
+    links = near.sum(1)
+    found = np.array([got[i].n_links for i in range(4000)])
+    assert (found <= links).all() and found.sum() >= 0.9 * links.sum()
+    group, before = np.arange(4000), None
+    while before is None or (group != before).any():
+        before, group = group, np.minimum(group, np.where(near, group, 4000).min(1))
+    assert np.mean([got[i].component_id == group[i] for i in range(4000)]) >= 0.9
+    index = vectors.fit_index(units, 4000)
+    cells = len(index.first) * len(index.second)
+    assert cells >= 49 and np.mean([len(seen) for seen in index.visited(units)]) < cells / 2
+
+
 def test_trees_learn_a_rule_and_one_class_scores_its_share():
     x = np.random.default_rng(0).random((2000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.3)).astype(float)

@@ -114,7 +114,16 @@ def test_counters_hold_the_bits_of_every_run(spark):
         runs = [" ".join(line[i:i + 3]).replace("b c", "b  c") for line in lines for i in range(len(line))]
         hashes = [r.h for r in spark.createDataFrame([(r,) for r in runs], "run string").select(F.xxhash64(F.lit(1), "run").alias("h")).collect()]
         assert row.vector[4] == len(runs)
-        assert row.vector[5:25] == [sum(sum(h >> i + s & 1 for h in hashes) << s for s in (0, 20, 40)) for i in range(20)]
+        assert row.vector[5:35] == [sum(sum(h >> i + s & 1 for h in hashes) << s for s in (0, 30)) for i in range(30)]
+
+
+def test_very_long_texts_that_share_nothing_are_unlike(spark):
+    def words(prefix):
+        return F.array_join(F.transform(F.sequence(F.lit(1), F.lit(2_200_000)), lambda i: F.concat(F.lit(prefix), i.cast("string"))), " ")
+
+    texts = spark.range(1).select(words("a").alias("x"), words("b").alias("y"))
+    vectors = texts.select(fingerprint.text_vector(F.col("x")).alias("x"), fingerprint.text_vector(F.col("y")).alias("y"))
+    assert vectors.select(fingerprint.likeness(F.col("x"), F.col("y"))).first()[0] < 0.4
 
 
 def test_run_hashes_do_not_depend_on_the_place():
