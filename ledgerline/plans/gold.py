@@ -10,7 +10,9 @@ from ledgerline.functions.dates import parse_date8
 from ledgerline.operators import keys as K
 from ledgerline.operators import merge as M
 from ledgerline.operators import reports as R
+from ledgerline.operators.ordering import running_totals
 from ledgerline.plans.layers import Layers, build_layers, clean_raw
+from ledgerline.session import WorkTables
 from ledgerline.sources.tables import read_table
 
 
@@ -114,19 +116,16 @@ def sort_by_first_date(df: DataFrame, tie_columns: list[str]) -> DataFrame:
     """All rows in order of the first date-like column (unparseable last), then
     ``tie_columns``, numbered 1.. as ``position``.
 
-    The global order is a range-partitioned sort; positions come from per-
-    partition counts (zipWithIndex), so no step gathers the table in one task.
+    Rows are dealt into sorted ranges and numbered by the sizes of the ranges
+    before theirs, so no step gathers the table in one task.
     """
     date_col = K.first_present(df.columns, K.SORT_DATE_CANDIDATES)
     order = []
     if date_col is not None:
         order.append(date_sort_key(df, date_col).asc_nulls_last())
     order += [F.col(c).asc_nulls_last() for c in tie_columns]
-    ordered = df.orderBy(*order)
-    fields = ordered.schema.fields
-    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, *pair[0]))
-    schema = T.StructType([T.StructField("position", T.LongType(), False), *fields])
-    return numbered.toDF(schema)
+    numbered = running_totals(df.withColumn("_one", F.lit(1)), order, {"_before": "_one"}, WorkTables(df.sparkSession, "date-sort"))
+    return numbered.select((F.col("_before") + 1).alias("position"), *df.columns).orderBy("position")
 
 
 def gold_date_sort(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from ledgerline.operators.deliveries import current_lines, daily_file_lines, uni
 from ledgerline.plans.cleaning import layer_line_counts, order_id_losers
 from ledgerline.plans.gold import layers_of
 from ledgerline.plans.layers import clean_raw
-from ledgerline.session import broadcast_if_small, materialize
+from ledgerline.session import broadcast_if_small, new_run_dir
+from ledgerline.sources.sinks import path_exists
 from ledgerline.sources.tables import read_table
 
 
@@ -97,7 +98,7 @@ def jst_delivery_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _redelivered_versions(lines: DataFrame) -> DataFrame:
+def redelivered_versions(lines: DataFrame) -> DataFrame:
     """(source_file, delivered_at, version_rank) for files delivered two or more
     times; rank 1 is the latest.  One row per version, a small table."""
     versions = lines.select("source_file", "delivered_at").distinct()
@@ -109,7 +110,7 @@ def _redelivered_versions(lines: DataFrame) -> DataFrame:
 
 def redelivery_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = daily_file_lines(read_table(spark, tables_dir, "raw_sales"))
-    versions = broadcast_if_small(_redelivered_versions(lines).filter(F.col("version_rank") <= 2))
+    versions = broadcast_if_small(redelivered_versions(lines).filter(F.col("version_rank") <= 2))
     tagged = unique_stored_lines(lines).join(versions, ["source_file", "delivered_at"])
     cells = ["order_id", "order_date", "geo_id", "product_id", "quantity", "unit_price", "note"]
     content = F.struct(*[missing_to_null(F.col(c)).alias(c) for c in cells])
@@ -127,34 +128,6 @@ def redelivery_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def redelivered_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files delivered more than once: versions, latest delivery, the latest
-    version's silver and quarantine rows, and the quarantine rows of the
-    previous version that the latest no longer has."""
-    lines = daily_file_lines(read_table(spark, tables_dir, "raw_sales"))
-    versions = broadcast_if_small(_redelivered_versions(lines).filter(F.col("version_rank") <= 2))
-    picked = lines.join(versions, ["source_file", "delivered_at"])
-
-    def layers_for(rank: int):
-        tagged, cells = clean_lines(picked.filter(F.col("version_rank") == rank).drop("version_rank", "versions"))
-        return silver_from_tagged(tagged, cells), quarantine_from_tagged(tagged, cells), cells
-
-    silver, quarantine, cells = layers_for(1)
-    _, old_quarantine, _ = layers_for(2)
-    match = ["source_file", "line_no", *cells, "_bad_reason"]
-    cond = [old_quarantine[c].eqNullSafe(quarantine[c]) for c in match]
-    stale = old_quarantine.join(quarantine, cond, "left_anti").groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("stale_quarantine_rows"))
-    counts = layer_line_counts(silver, quarantine)
-    info = versions.filter(F.col("version_rank") == 1).select(
-        "source_file", F.col("versions").cast("long").alias("versions"), F.col("delivered_at").alias("latest_at"))
-    return (info.join(counts, "source_file", "left").join(stale, "source_file", "left")
-            .select("source_file", "versions", "latest_at",
-                    F.coalesce("good", F.lit(0)).cast("long").alias("silver_rows"),
-                    F.coalesce("bad", F.lit(0)).cast("long").alias("quarantine_rows"),
-                    F.coalesce("stale_quarantine_rows", F.lit(0)).cast("long").alias("stale_quarantine_rows")))
-
-
 def layer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = layers_of(spark, tables_dir, shared=True)
     return MON.layer_metrics(layers.silver, layers.quarantine, layers.gold, layers.returns)
@@ -172,10 +145,14 @@ def trend_snapshot(spark: SparkSession, tables_dir: str, run_date: dt.date | Non
     return MON.trend_snapshot(layers.gold, layers.quarantine, run_date)
 
 
-def trend_update(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
-    history = read_table(spark, tables_dir, "trend_history")
-    # The longer table is stored in the job's own folder and returned as stored.
-    return materialize(spark, MON.append_if_absent(history, trend_snapshot(spark, tables_dir, run_date)), "trend-history")
+def trend_update(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None,
+                 trend_path: str | None = None) -> DataFrame:
+    """Append tonight's snapshot to the stored trend table, which starts as a copy of the
+    history where ``trend_path`` holds none yet; returns the table."""
+    trend_path = trend_path or f"{new_run_dir(spark, 'trend')}/trend_history"
+    if not path_exists(spark, trend_path):
+        read_table(spark, tables_dir, "trend_history").select(*MON.TREND_COLUMNS).write.parquet(trend_path)
+    return MON.append_trend(spark, trend_snapshot(spark, tables_dir, run_date), trend_path)
 
 
 def trend_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
