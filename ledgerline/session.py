@@ -103,6 +103,11 @@ def table_bytes(df: DataFrame) -> int:
                (hadoop_path(df.sparkSession, path) for path in df.inputFiles()))
 
 
+def broadcast_saved(table: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """A saved table, marked for broadcast if its files are small enough."""
+    return F.broadcast(table) if table_bytes(table) <= max_bytes else table
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its written size in bytes.
 
