@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.ordering import running_totals
 from ledgerline.llm.texts import WORD_PATTERN, read_corpus
-from ledgerline.session import WorkTables
+from ledgerline.session import WorkTables, broadcast_saved
 
 # Weights of the sources in code-point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -65,7 +65,7 @@ def source_cuts(sized: DataFrame, work: WorkTables, **settings) -> DataFrame:
     budgets = budgets.withColumn("passes", F.expr("if(source_size > 0, quota div greatest(source_size, 1), 0)"))
     left = F.col("quota") - F.col("passes") * F.col("source_size") - (F.col("words_before") - F.col("source_start"))
     cuts = (placed.withColumnRenamed("source", "cut_source")
-            .join(budgets, F.col("cut_source").eqNullSafe(F.col("source")))
+            .join(broadcast_saved(budgets), F.col("cut_source").eqNullSafe(F.col("source")))
             .withColumn("cut_words", left).filter("cut_words >= 0 and cut_words < size")
             .groupBy("cut_source").agg(F.min("place").alias("cut_place"), F.min("cut_words").alias("cut_words")))
     return budgets.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
@@ -88,8 +88,9 @@ def mix_sources(docs: DataFrame, work: WorkTables, id_col: str = "doc_id", text_
     Other columns are ignored, whatever their names.
     """
     sized = work.save(_sized(docs, id_col, text_col, source_col), "sized")
-    cuts = source_cuts(sized, work, **settings).withColumnRenamed("source", "of_source")
-    return sized.join(cuts, F.col("source").eqNullSafe(F.col("of_source")), "left").select(
+    # A row for each source: while these are few, the documents are not dealt out by source.
+    cuts = work.save(source_cuts(sized, work, **settings).withColumnRenamed("source", "of_source"), "cuts")
+    return sized.join(broadcast_saved(cuts), F.col("source").eqNullSafe(F.col("of_source")), "left").select(
         "doc_id", "size", "source_size", "target", _taken().alias("taken"))
 
 
@@ -102,7 +103,7 @@ def mixed_documents(docs: DataFrame, work: WorkTables, **settings) -> DataFrame:
     """
     sized = work.save(_sized(docs, "doc_id", "text", "source"), "sized")
     cuts = work.finish(source_cuts(sized, work, **settings), "cuts")
-    cuts = cuts.select(F.struct(*cuts.columns).alias("mix_cut"), F.col("source").alias("mix_source"))
+    cuts = broadcast_saved(cuts).select(F.struct(*cuts.columns).alias("mix_cut"), F.col("source").alias("mix_source"))
     whole = F.struct(*[docs[c] for c in docs.columns]).alias("mix_doc")
     size = F.regexp_count(F.coalesce(F.col("mix_doc.text"), F.lit("")), F.lit(WORD_PATTERN)).cast("long")
     joined = (docs.select(whole).join(cuts, F.col("mix_doc.source").eqNullSafe(F.col("mix_source")))

@@ -175,15 +175,15 @@ def repeated_passages(docs: DataFrame, work: WorkTables, id_col: str = "doc_id",
 def without_repeated_passages(docs: DataFrame, work: WorkTables) -> DataFrame:
     """``docs`` with the repeated passages cut out of their texts."""
     _, cut = repeated_passages(docs, work)
-    cut = work.finish(cut.select(F.col("doc_id").alias("cut_id"), F.col("text_key").alias("cut_key"), "kept_text"), "cut")
-    cut = cut.select(F.struct("kept_text").alias("cut_text"), "cut_id", "cut_key")
-    same = (docs["doc_id"] == cut["cut_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == cut["cut_key"])
-    text = F.when(F.col("cut_text").isNull(), docs["text"]).otherwise(F.col("cut_text.kept_text"))
-    replaced = {"text": text}
+    cut = work.finish(cut.select("doc_id", "text_key", "kept_text"), "cut")
+    # The documents' own columns stay in a struct, so none can clash with those of the cut texts.
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("whole"))
+    doc, kept = F.col("whole"), F.col("kept_text")
+    same = (doc["doc_id"] == cut["doc_id"]) & (F.xxhash64(F.coalesce(doc["text"], F.lit(""))) == cut["text_key"])
+    replaced = {"text": F.when(kept.isNull(), doc["text"]).otherwise(kept)}
     if "n_chars" in docs.columns:
-        replaced["n_chars"] = F.when(F.col("cut_text").isNull(), docs["n_chars"]).otherwise(
-            F.char_length(text).cast(docs.schema["n_chars"].dataType))
-    return docs.join(cut, same, "left").select(*[replaced.get(c, docs[c]).alias(c) for c in docs.columns])
+        replaced["n_chars"] = F.when(kept.isNull(), doc["n_chars"]).otherwise(F.char_length(kept).cast(docs.schema["n_chars"].dataType))
+    return whole.join(cut, same, "left").select(*[replaced.get(c, doc[c]).alias(c) for c in docs.columns])
 
 
 def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,11 +40,15 @@ def fill_slots(shards: list[str], slots: int = SLOTS) -> list[int]:
 
 
 def assign_shards(rows: DataFrame, key: str, shards: list[str], slots: int = SLOTS) -> DataFrame:
-    """(key, slot, shard) for every row; equal keys, null ones included, share a shard."""
+    """(key, slot, shard) for every row; equal keys, null ones included, share a shard.
+
+    The key keeps its name unless that is slot or shard; then it is called slot_key or shard_key.
+    """
+    name = f"{key}_key" if key in ("slot", "shard") else key
     table = rows.sparkSession.createDataFrame(
         [(slot, shards[shard]) for slot, shard in enumerate(fill_slots(shards, slots))], "slot int, shard string")
-    placed = rows.select(rows[key].alias(key), F.pmod(F.xxhash64(rows[key]), F.lit(slots)).cast("int").alias("slot"))
-    return placed.join(F.broadcast(table), "slot").select(key, "slot", "shard")
+    placed = rows.select(rows[key].alias(name), F.pmod(F.xxhash64(rows[key]), F.lit(slots)).cast("int").alias("slot"))
+    return placed.join(F.broadcast(table), "slot").select(name, "slot", "shard")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,10 +109,15 @@ def near_duplicate_groups(docs: DataFrame, work: WorkTables, id_col: str = "doc_
 
 
 def without_near_duplicates(docs: DataFrame, work: WorkTables) -> DataFrame:
-    """One document of each group, the one with the smallest id; rows without an id stay."""
-    groups = near_duplicate_groups(docs, work)
-    copies = work.finish(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group, the one with the smallest id; rows without an id stay.
+
+    Rows are told apart by id and text, so a text is not lost because its id also
+    occurs on a near copy.  Equal rows stay or go together.
+    """
+    key = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    groups = near_duplicate_groups(docs.select(F.struct(docs["doc_id"].alias("id"), key.alias("key")).alias("doc_id"), docs["text"]), work)
+    copies = work.finish(groups.filter("doc_id <> component_id").select("doc_id.*").distinct(), "copies")
+    return docs.join(copies, (docs["doc_id"] == copies["id"]) & (key == copies["key"]), "left_anti")
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.ordering import running_totals
-from ledgerline.session import BROADCAST_MAX_BYTES, WorkTables, table_bytes
+from ledgerline.session import WorkTables, broadcast_saved
 
 # Nodes of the largest component that one task finishes.
 TASK_NODES = 10_000
@@ -67,10 +67,6 @@ def trie_nodes(turns: DataFrame, ids: DataFrame, work: WorkTables) -> tuple[Data
     return nodes, work.save(trail.union(at_root), "trail")
 
 
-def _small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table_bytes(table) <= BROADCAST_MAX_BYTES else table
-
-
 def split_components(forest: DataFrame, trail: DataFrame, values: list[str], work: WorkTables, task_nodes: int) -> DataFrame:
     """``forest`` dealt into components of at most ``task_nodes`` nodes.
 
@@ -86,16 +82,16 @@ def split_components(forest: DataFrame, trail: DataFrame, values: list[str], wor
     while True:
         counts = rest.groupBy(*TOP).agg(F.count("*").alias("nodes")).filter(F.col("nodes") > task_nodes)
         large = work.save(counts, "large")
-        done = rest.join(_small(large.select(*TOP)), TOP, "left_anti").select(*rest.columns)
+        done = rest.join(broadcast_saved(large.select(*TOP)), TOP, "left_anti").select(*rest.columns)
         settled = done if settled is None else settled.union(done)
         if large.isEmpty():
             return settled
-        split = rest.join(_small(large), TOP)
+        split = rest.join(broadcast_saved(large), TOP)
         # The centroid: the deepest node with at least half of the component in its subtree.
         halves = split.filter("2 * size >= nodes").groupBy(*TOP).agg(F.max(F.struct("depth", "conv_id", "size")).alias("cut"))
         cuts = work.save(halves.select(*TOP, F.col("cut.conv_id").alias("cut_conv"), F.col("cut.depth").alias("cut_depth"),
                                        F.col("cut.size").alias("cut_size")), "cuts")
-        at_cut = F.broadcast(cuts) if table_bytes(cuts) <= BROADCAST_MAX_BYTES else cuts
+        at_cut = broadcast_saved(cuts)
         # Conversations through a centroid, with the owner of the node that follows it.
         through = trail.join(at_cut, (trail.owner == cuts.cut_conv) & (trail.depth == cuts.cut_depth)).select(
             "conv_id", "cut_conv", "cut_depth", (F.col("cut_depth") + 1).alias("depth"))
@@ -113,7 +109,7 @@ def split_components(forest: DataFrame, trail: DataFrame, values: list[str], wor
         lower = F.col("inside") & ~is_cut
         tops = {"top_conv": F.when(is_cut, F.col("cut_conv")).when(lower, F.col("child")).otherwise(F.col("top_conv")),
                 "top_depth": F.when(is_cut, F.col("cut_depth")).when(lower, F.col("cut_depth") + 1).otherwise(F.col("top_depth"))}
-        rest = work.save(parts.join(_small(totals), TOP).withColumns(added | {"size": size} | tops).select(*rest.columns), "forest")
+        rest = work.save(parts.join(broadcast_saved(totals), TOP).withColumns(added | {"size": size} | tops).select(*rest.columns), "forest")
 
 
 def component_totals(parents: list[int], own: list[tuple]) -> list[list]:

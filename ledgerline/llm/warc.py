@@ -47,7 +47,7 @@ def _header(record_type: Column, refers_to: Column) -> Column:
         "\r\n", F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), record_type),
         F.concat(F.lit(f"WARC-Record-ID: <{RECORD_ID}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"\s", "%20")),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
         F.when(revisit, F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
         F.when(revisit, F.concat(F.lit(f"WARC-Refers-To: <{RECORD_ID}"), refers_to.cast("string"), F.lit(">"))),

@@ -1,10 +1,12 @@
 """Packing, mixing, sharding, archive, vectors and classifiers on small made-up rows."""
 
 import base64
+import datetime as dt
 import hashlib
 import math
 import os
 import random
+import re
 from array import array
 
 import numpy as np
@@ -171,3 +173,21 @@ def test_all_typical_words_are_learnt():
     texts = toxic + [b"plain words about trees"] * 1200
     model = toxicity.fit_toxicity(texts, [1] * len(toxic) + [0] * 1200, 0.5)
     assert all(f" {w} ".encode() in model.toxic for w in insults + forms)
+
+
+def test_shards_of_a_column_called_slot(spark):
+    rows = spark.createDataFrame([(1,), (None,), (1,)], "slot long")
+    found = sharding.assign_shards(rows, "slot", ["a", "b"], 7)
+    assert found.columns == ["slot_key", "slot", "shard"] and len({r.shard for r in found.collect() if r.slot_key == 1}) == 1
+
+
+def test_archive_dates_are_utc(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/", "x")], "page_id long, url string, html string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        header = warc.write_archive(pages, WorkTables(spark, "test")).records.first().header
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    told = dt.datetime.strptime(re.search(r"WARC-Date: (\S+)Z", header)[1], "%Y-%m-%dT%H:%M:%S").replace(tzinfo=dt.timezone.utc)
+    assert abs((dt.datetime.now(dt.timezone.utc) - told).total_seconds()) < 600

@@ -87,6 +87,17 @@ def test_empty_tables(spark):
     assert fingerprint.fingerprints(docs).count() == 0
 
 
+def test_stages_take_any_columns_and_repeated_ids(spark):
+    base = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, base, "x"), (2, base + " end", "x"), (2, "an entirely different text that stays", "x"), (3, base + " " + base, "x"), (None, base, "x")]
+    for name in ("cut_text", "kept_text", "text_key", "key", "id", "whole", "cut_id"):
+        docs = spark.createDataFrame(rows, f"doc_id long, text string, {name} string")
+        cut = passages.without_repeated_passages(docs, WorkTables(spark, "test"))
+        assert cut.columns == docs.columns and {r.text for r in cut.collect() if r.doc_id == 1} == {base}
+    kept = simhash.without_near_duplicates(docs, WorkTables(spark, "test"))
+    assert kept.columns == docs.columns and (2, "an entirely different text that stays", "x") in [tuple(r) for r in kept.collect()]
+
+
 def test_fingerprints_ignore_order_and_add_up(spark):
     rows = [(1, "first line here\nsecond one"), (2, "second one\nfirst line here"), (3, "first line here"), (4, "second one"), (5, None), (6, "")]
     found = {r.doc_id: r for r in fingerprint.fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
