@@ -39,6 +39,11 @@ def is_blank(c: Column) -> Column:
     return c.rlike(r"(?U)^\s*$")
 
 
+def trimmed(c: Column) -> Column:
+    """The text without surrounding Unicode white space."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def missing_token_code(c: Column, tokens=MISSING_TOKENS) -> Column:
     """Which missing token a cell holds: 0 for null, i for ``tokens[i - 1]``,
     -1 when the cell has a real value."""

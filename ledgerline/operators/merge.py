@@ -52,13 +52,14 @@ def prior_winners(prior: DataFrame, key: Sequence[str] = GOLD_KEY) -> DataFrame:
     return best.select(*[F.col(f"_w._{c}").alias(c) if c in payload else F.col(c) for c in columns])
 
 
-def ranked_rows(prior: DataFrame, silver: DataFrame) -> DataFrame:
+def ranked_rows(prior: DataFrame, silver: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Prior and new rows in one frame with a comparable rank struct.
 
     New rows (``_new`` = 1) outrank every prior row.  Among new rows the rank is
     (processed_at, source_file, line_no); among prior rows (processed_at,
     order_id, revenue_jpy).  Both fit one struct shape, so a single ``max``
     per key decides the winner.  Further columns of prior gold are null in new rows.
+    ``also`` names silver columns to keep beside the rank, null for prior rows.
     """
     payload = [F.col(c).alias(f"_{c}") for c in _PAYLOAD]
     further = further_columns(prior)
@@ -69,14 +70,14 @@ def ranked_rows(prior: DataFrame, silver: DataFrame) -> DataFrame:
         F.struct(
             F.lit(0).alias("_new"), F.col("processed_at").alias("_at"), F.col("order_id").alias("_t"),
             F.lit(None).cast("long").alias("_line"), F.col("revenue_jpy").alias("_rev"), *payload, *kept,
-        ).alias("_r"),
+        ).alias("_r"), *[F.lit(None).cast(silver.schema[c].dataType).alias(c) for c in also],
     )
     new = silver.select(
         *GOLD_KEY,
         F.struct(
             F.lit(1).alias("_new"), F.col("processed_at").alias("_at"), F.col("source_file").alias("_t"),
             F.col("line_no").alias("_line"), F.lit(None).cast("double").alias("_rev"), *payload, *absent,
-        ).alias("_r"),
+        ).alias("_r"), *also,
     )
     return old.unionByName(new)
 

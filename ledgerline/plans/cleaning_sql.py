@@ -9,8 +9,8 @@ stored repeats once, missing tokens, exact copies and reason tags.
 from ledgerline.functions.cells import MISSING_TOKENS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
-_WS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
-_NUMBER = _WS + r"*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?" + _WS + "*"
+WHITE_SPACE = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
+_NUMBER = WHITE_SPACE + r"*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?" + WHITE_SPACE + "*"
 _CELLS = ("order_id", "order_date", "geo_id", "product_id", "quantity", "unit_price", "note")
 
 
@@ -20,7 +20,7 @@ def _norm(c: str) -> str:
 
 def _num(c: str) -> str:
     return (f"CASE WHEN regexp_full_match({c}, '{_NUMBER}') "
-            f"THEN TRY_CAST(regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g') AS DOUBLE) END")
+            f"THEN TRY_CAST(regexp_replace({c}, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g') AS DOUBLE) END")
 
 
 def _date8(c: str) -> str:
@@ -30,7 +30,7 @@ def _date8(c: str) -> str:
 
 _REASONS = f"""concat_ws(',',
     CASE WHEN d8 IS NULL THEN 'bad_date' END,
-    CASE WHEN n_geo_id IS NULL OR regexp_full_match(n_geo_id, '{_WS}*') THEN 'missing_geo' END,
+    CASE WHEN n_geo_id IS NULL OR regexp_full_match(n_geo_id, '{WHITE_SPACE}*') THEN 'missing_geo' END,
     CASE WHEN n_quantity IS NOT NULL AND coalesce(qty_num <= 0, true) THEN 'neg_or_zero_qty' END,
     CASE WHEN n_unit_price IS NOT NULL AND coalesce(price_num <= 0, true) THEN 'neg_or_zero_price' END)"""
 
