@@ -11,7 +11,7 @@ from ledgerline.operators import keys as K
 from ledgerline.operators import merge as M
 from ledgerline.operators import reports as R
 from ledgerline.operators.ordering import running_totals
-from ledgerline.plans.layers import Layers, build_layers, clean_raw
+from ledgerline.plans.layers import Layers, build_layers, clean_raw, report_over_layers
 from ledgerline.session import WorkTables
 from ledgerline.sources.tables import read_table
 
@@ -41,8 +41,7 @@ def gold_merge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def touched_gold_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = layers_of(spark, tables_dir, shared=True)
-    return M.touched_dates(layers.prior, layers.silver, layers.gold)
+    return report_over_layers(spark, tables_dir, lambda layers: M.touched_dates(layers.prior, layers.silver, layers.gold))
 
 
 def composite_key_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,8 +147,7 @@ def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overall_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = layers_of(spark, tables_dir, shared=True)
-    return R.overall_metrics(layers.gold, layers.quarantine)
+    return report_over_layers(spark, tables_dir, lambda layers: R.overall_metrics(layers.gold, layers.quarantine))
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:

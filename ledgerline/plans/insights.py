@@ -15,8 +15,7 @@ from ledgerline.operators import monitor as MON
 from ledgerline.operators.clean import clean_lines, quarantine_from_tagged, silver_from_tagged, valid_lines
 from ledgerline.operators.deliveries import current_lines, daily_file_lines, unique_stored_lines
 from ledgerline.plans.cleaning import layer_line_counts, order_id_losers
-from ledgerline.plans.gold import layers_of
-from ledgerline.plans.layers import clean_raw
+from ledgerline.plans.layers import ReportLayers, clean_raw, report_over_layers
 from ledgerline.session import broadcast_if_small, new_run_dir
 from ledgerline.sources.sinks import path_exists
 from ledgerline.sources.tables import read_table
@@ -63,9 +62,13 @@ def area_group_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rate_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = clean_raw(read_table(spark, tables_dir, "raw_sales"), spark)
+    return report_over_layers(spark, tables_dir, rates_by_feed)
+
+
+def rates_by_feed(layers: ReportLayers) -> DataFrame:
+    """Files, good and bad lines and the quarantine rate of each feed."""
     per_file = layer_line_counts(layers.silver, layers.quarantine)
-    files = layers.tagged.select("source_file").distinct()
+    files = layers.lines.select("source_file").distinct()
     per_file = files.join(per_file, "source_file", "left").select(
         "source_file", F.coalesce("good", F.lit(0)).alias("good"), F.coalesce("bad", F.lit(0)).alias("bad"))
     per_feed = per_file.groupBy(feed_of(F.col("source_file")).alias("feed")).agg(
@@ -75,12 +78,17 @@ def quarantine_rate_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_rate_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_table(spark, tables_dir, "raw_sales")
-    layers = clean_raw(raw, spark)
-    lines = layers.tagged.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines_kept"))
-    before = current_lines(raw).groupBy("source_file").agg(F.count_distinct("line_no").alias("lines"))
-    repeats = order_id_losers(valid_lines(layers.tagged)).groupBy("source_file").agg(F.count(F.lit(1)).alias("id_repeats"))
-    out = before.join(lines, "source_file").join(repeats, "source_file", "left")
+    before = current_lines(read_table(spark, tables_dir, "raw_sales")).groupBy("source_file").agg(
+        F.count_distinct("line_no").alias("lines"))
+    return report_over_layers(spark, tables_dir, lambda layers: duplicate_shares(before, layers))
+
+
+def duplicate_shares(before: DataFrame, layers: ReportLayers) -> DataFrame:
+    """Per file, its exact copies and repeated order ids as a share of the delivered lines, counted in ``before``."""
+    kept = layers.lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines_kept"))
+    losers = order_id_losers(valid_lines(layers.lines), layers.work)
+    repeats = losers.groupBy("source_file").agg(F.count(F.lit(1)).alias("id_repeats"))
+    out = before.join(kept, "source_file").join(repeats, "source_file", "left")
     copies = F.col("lines") - F.col("lines_kept")
     reps = F.coalesce(F.col("id_repeats"), F.lit(0)).cast("long")
     return out.select("source_file", "lines", copies.alias("copies"), reps.alias("id_repeats"),
@@ -129,8 +137,8 @@ def redelivery_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = layers_of(spark, tables_dir, shared=True)
-    return MON.layer_metrics(layers.silver, layers.quarantine, layers.gold, layers.returns)
+    return report_over_layers(spark, tables_dir, lambda layers: MON.layer_metrics(
+        layers.silver, layers.quarantine, layers.gold, layers.returns))
 
 
 def default_run_date(raw: DataFrame) -> dt.date:
@@ -140,9 +148,8 @@ def default_run_date(raw: DataFrame) -> dt.date:
 
 
 def trend_snapshot(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
-    layers = layers_of(spark, tables_dir, shared=True)
     run_date = run_date or default_run_date(read_table(spark, tables_dir, "raw_sales"))
-    return MON.trend_snapshot(layers.gold, layers.quarantine, run_date)
+    return report_over_layers(spark, tables_dir, lambda layers: MON.trend_snapshot(layers.gold, layers.quarantine, run_date))
 
 
 def trend_update(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None,
@@ -160,22 +167,19 @@ def trend_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_quarantine_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = clean_raw(read_table(spark, tables_dir, "raw_sales"), spark)
-    return MON.daily_quarantine_rate(layers.silver, layers.quarantine)
+    return report_over_layers(spark, tables_dir, lambda layers: MON.daily_quarantine_rate(layers.silver, layers.quarantine))
 
 
 def quarantine_rate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = clean_raw(read_table(spark, tables_dir, "raw_sales"), spark)
-    return MON.rate_anomalies(layers.silver, layers.quarantine)
+    return report_over_layers(spark, tables_dir, lambda layers: MON.rate_anomalies(layers.silver, layers.quarantine))
 
 
 def trend_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = layers_of(spark, tables_dir, shared=True)
-    snaps = MON.backfilled_snapshots(layers.prior, layers.silver, layers.quarantine)
+    snaps = report_over_layers(spark, tables_dir, lambda layers: MON.backfilled_snapshots(
+        layers.prior, layers.silver, layers.quarantine))
     return MON.append_if_absent(read_table(spark, tables_dir, "trend_history"), snaps)
 
 
-
 def off_catalog_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.off_catalog_sales(_silver(spark, tables_dir), read_table(spark, tables_dir, "products"))
 

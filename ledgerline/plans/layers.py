@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators.clean import clean_lines, quarantine_from_tagged, silver_from_tagged
+from ledgerline.functions.cells import EXPECTED_COLUMNS
+from ledgerline.operators.clean import (
+    META_COLUMNS, clean_lines, quarantine_from_tagged, rejected_lines, silver_from_tagged,
+)
 from ledgerline.operators.deliveries import current_lines
 from ledgerline.operators.merge import upsert_gold
 from ledgerline.operators.reports import returns_of
-from ledgerline.session import materialize
+from ledgerline.session import WorkTables, materialize
+from ledgerline.sources.tables import read_table
 
 
 @dataclass
@@ -51,3 +56,27 @@ def build_layers(raw: DataFrame, prior: DataFrame, spark: SparkSession | None =
     cleaned = clean_raw(raw, spark)
     gold = upsert_gold(prior, cleaned.silver)
     return Layers(cleaned.silver, cleaned.quarantine, gold, returns_of(cleaned.quarantine), prior)
+
+
+@dataclass
+class ReportLayers(Layers):
+    """Layers for reports: rejected lines keep only the expected cells, missing tokens as null."""
+
+    lines: DataFrame
+    work: WorkTables
+
+
+def report_over_layers(spark: SparkSession, tables_dir: str, report: Callable[[ReportLayers], DataFrame]) -> DataFrame:
+    """The result of a report that reads the load's layers several times.
+
+    The tagged lines are stored once, without their delivered texts and further
+    columns; the stored lines, and all that ``report`` saves in ``work``, are
+    removed as soon as the result is written.
+    """
+    work = WorkTables(spark, "report")
+    tagged, _ = clean_lines(current_lines(read_table(spark, tables_dir, "raw_sales")))
+    lines = work.save(tagged.select(*META_COLUMNS, *EXPECTED_COLUMNS, "_bad_reason"), "lines")
+    prior = read_table(spark, tables_dir, "fact_sales_prior")
+    silver, rejected = silver_from_tagged(lines, list(EXPECTED_COLUMNS)), rejected_lines(lines)
+    layers = ReportLayers(silver, rejected, upsert_gold(prior, silver), returns_of(rejected), prior, lines, work)
+    return work.finish(report(layers))

@@ -15,8 +15,8 @@ from ledgerline.operators.contracts import (
     contract_report, contract_violations, duplicate_key_rows, summarize_findings,
 )
 from ledgerline.plans.gold import layers_of
-from ledgerline.plans.layers import clean_raw
-from ledgerline.session import materialize
+from ledgerline.plans.layers import clean_raw, report_over_layers
+from ledgerline.session import WorkTables
 from ledgerline.sources.tables import read_table
 
 
@@ -68,16 +68,17 @@ def enforce_gold(summary: DataFrame) -> None:
 
 
 def validate_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_table(spark, tables_dir, "raw_sales")
-    cleaned = clean_raw(raw, spark)
-    silver = materialize(spark, cleaned.silver, "silver")
-    files = cleaned.tagged.select("source_file").distinct()
-    return validate_silver_layer(silver, files)
+    return report_over_layers(spark, tables_dir, lambda layers: validate_silver_layer(
+        layers.work.save(layers.silver.select("source_file", *SILVER_CONTRACT.required), "silver"),
+        layers.lines.select("source_file").distinct()))
 
 
 def validate_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    gold = materialize(spark, layers_of(spark, tables_dir).gold, "gold-for-validation")
-    return validate_gold_layer(spark, gold)
+    work = WorkTables(spark, "gold-for-validation")
+    gold = work.save(layers_of(spark, tables_dir).gold, "gold")
+    summary = validate_gold_layer(spark, gold)  # counted here, so the copy has served
+    work.drop(gold)
+    return summary
 
 
 def contract_validation(spark: SparkSession, tables_dir: str, contract: Contract = GOLD_CONTRACT) -> DataFrame:
@@ -120,15 +121,13 @@ def date_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rate_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = layers_of(spark, tables_dir, shared=True)
-    return C.quarantine_rate_gate(layers.gold, layers.quarantine)
+    return report_over_layers(spark, tables_dir, lambda layers: C.quarantine_rate_gate(layers.gold, layers.quarantine))
 
 
-def gold_check_suite(spark: SparkSession, gold: DataFrame, quarantine: DataFrame) -> DataFrame:
+def gold_check_suite(gold: DataFrame, quarantine: DataFrame) -> DataFrame:
     """The gold gates in one report: (check_name, value, passed) per check.
 
-    Gold feeds six checks, so it is written once and the checks read it."""
-    gold = materialize(spark, gold, "gold-for-checks")
+    Gold feeds six checks, so it should be a stored table."""
     shape = C.fact_shape("gold", gold.columns)
     sources = [
         C.row_count_check(gold).select(F.col("row_count").alias("rc"), F.col("passed").alias("rc_ok")),
@@ -162,8 +161,8 @@ def quality_check_suite(spark: SparkSession, tables_dir: str, stop_on_failure: b
     With ``stop_on_failure`` a failed check raises ``QualityGateError``, which
     fails a scheduled job; without it the caller reads the report.
     """
-    layers = layers_of(spark, tables_dir, shared=True)
-    report = materialize(spark, gold_check_suite(spark, layers.gold, layers.quarantine), "check-report")
+    report = report_over_layers(spark, tables_dir, lambda layers: gold_check_suite(
+        layers.work.save(layers.gold, "gold"), layers.quarantine))
     if stop_on_failure:
         enforce_suite(report)
     return report
