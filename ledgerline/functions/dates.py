@@ -10,7 +10,8 @@ def parse_date8(c: Column) -> Column:
     """Date from exactly eight ASCII digits forming a valid calendar date with
     year at least 1; null otherwise (including spaces or a one-digit month)."""
     ok = c.rlike(r"^[0-9]{8}$") & (F.substring(c, 1, 4) != F.lit("0000"))
-    return F.when(ok, F.try_to_date(c, "yyyyMMdd"))
+    iso = F.concat_ws("-", F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2))
+    return F.when(ok, iso.try_cast("date"))
 
 
 def date8_text(c: Column) -> Column:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # Thousands separators, currency signs, hex floats and suffixes like 1d are not numbers.
 NUMBER_PATTERN = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+# What nearly every cell looks like; such a cell needs neither the full pattern nor stripping.
+PLAIN_NUMBER_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+
 # First double beyond a 64-bit integer.
 _LONG_LIMIT = float(2 ** 63)
 
@@ -16,7 +19,8 @@ _LONG_LIMIT = float(2 ** 63)
 def parse_number(c: Column) -> Column:
     """The cell as a double when it is a number, else null."""
     stripped = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-    return F.when(c.rlike(NUMBER_PATTERN), stripped.try_cast("double"))
+    return F.when(c.rlike(PLAIN_NUMBER_PATTERN), c.try_cast("double")).when(
+        c.rlike(NUMBER_PATTERN), stripped.try_cast("double"))
 
 
 def truncate_to_long(x: Column) -> Column:

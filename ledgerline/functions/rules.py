@@ -28,11 +28,15 @@ def missing_geo(geo_id: Column) -> Column:
     return geo_id.isNull() | is_blank(geo_id)
 
 
+# Whole part from 1 to 15 digits: positive and within every number type, so no parsing is needed.
+PLAIN_POSITIVE_PATTERN = r"^[1-9][0-9]{0,14}(\.[0-9]+)?$"
+
+
 def not_positive_number(c: Column, fits: Callable[[Column], Column]) -> Column:
     """Present and either not a number, at most 0 or too large for its silver
     type (``fits``); a missing cell passes."""
     value = parse_number(c)
-    return c.isNotNull() & (value.isNull() | (value <= F.lit(0.0)) | ~fits(value))
+    return c.isNotNull() & ~c.rlike(PLAIN_POSITIVE_PATTERN) & (value.isNull() | (value <= F.lit(0.0)) | ~fits(value))
 
 
 def rule_columns(absent: Iterable[str] = (), absent_text: Column | None = None) -> list[tuple[str, Column]]:

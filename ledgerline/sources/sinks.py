@@ -110,14 +110,28 @@ def finish_publishes(spark: SparkSession, path: str, partition_col: str, staging
     return len(left)
 
 
-def export_single_csv(df: DataFrame, path: str) -> None:
+def export_single_csv(df: DataFrame, path: str, staging: str) -> None:
     """One CSV file with a header row; ``df`` must already be in export order.
 
-    ``coalesce(1)`` after a global sort concatenates the sorted range
-    partitions in order inside one writer task, so the order holds.
+    Tasks write the sorted ranges side by side as parts under ``staging``, a new
+    folder.  Only finished bytes are then copied in order into the one file, by
+    the JVM and through a fixed buffer.
     """
-    (df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    spark = df.sparkSession
+    (df.write.mode("errorifexists").option("escape", '"').option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(staging))
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    source, target = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(path)
+    fs = source.getFileSystem(conf)
+    parts = sorted(f.getPath().toString() for f in fs.listStatus(source) if f.getPath().getName().startswith("part-"))
+    out = target.getFileSystem(conf).create(target, True)
+    try:
+        out.write(bytearray((",".join(df.columns) + "\n").encode()))
+        for part in parts:
+            jvm.org.apache.hadoop.io.IOUtils.copyBytes(fs.open(jvm.org.apache.hadoop.fs.Path(part)), out, conf, False)
+    finally:
+        out.close()
+    remove_own_folder(spark, staging)
 
 
 def read_table_dir(spark: SparkSession, path: str) -> DataFrame:

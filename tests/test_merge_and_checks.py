@@ -151,7 +151,7 @@ def test_check_suite_shape(spark):
     silver = golden_silver(spark)
     gold = last_row_per_key(silver)
     q = clean_raw(raw_frame(spark, raw_rows(GOLDEN_LINES))).quarantine
-    rows = {r.check_name: r for r in gold_check_suite(spark, gold, q).collect()}
+    rows = {r.check_name: r for r in gold_check_suite(gold, q).collect()}
     assert rows["row_count_check"].passed is False  # seven rows, below the minimum of ten
     assert rows["quarantine_rate_gate"].value == pytest.approx(46.2)
     assert rows["key_surplus_count"].passed is True
