@@ -22,12 +22,18 @@ def hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def require_shared(master: str, scheme: str) -> None:
+    """Refuse a work folder on one machine's disk unless the session runs on that machine alone."""
+    if scheme == "file" and not master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors reach")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir).
 
     When the session names none, Hadoop's own temporary folder on the session's
-    default file system is registered as the checkpoint folder: all executors
-    reach it, unlike a folder of the driver's machine.
+    default file system is registered as the checkpoint folder.  On a cluster that
+    must not be a disk of the driver's machine.
     """
     context = spark.sparkContext
     path = context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -35,6 +41,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not path:
             tmp = context._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
             hpath, fs = hadoop_path(spark, f"{tmp}/checkpoints")
+            require_shared(context.master, fs.getUri().getScheme())
             context.setCheckpointDir(fs.makeQualified(hpath).toString())
         else:
             context.setCheckpointDir(path)

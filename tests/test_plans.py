@@ -4,7 +4,10 @@ import contextlib
 import io
 import os
 
+import pytest
+
 from ledgerline.plans import cleaning, gold, quality
+from ledgerline.session import require_shared
 from tests.conftest import data_root
 
 
@@ -45,3 +48,10 @@ def test_checks_read_only_their_columns(spark):
     assert read == ["ReadSchema: struct<revenue_jpy:double>"]
     plan = plan_of(quality.date_range_check(spark, tables()))
     assert "ReadSchema: struct<order_date:date>" in plan
+
+
+def test_a_cluster_needs_a_shared_work_folder():
+    require_shared("local[8]", "file")
+    require_shared("yarn", "hdfs")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        require_shared("yarn", "file")
