@@ -3,8 +3,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.functions.cells import delivered_text, missing_to_null, packed_codes, unpacked_code
 from ledgerline.functions.dates import parse_date8
 from ledgerline.functions.numbers import parse_number, round_half_up
+from ledgerline.operators.clean import clean_lines, silver_from_tagged
 from ledgerline.plans.layers import clean_raw
 from tests.fixtures import FILE_1, FILE_2, GOLDEN_LINES, T0, T1, raw_frame, raw_rows
 
@@ -140,3 +142,19 @@ def test_numbers_beyond_their_type_go_to_quarantine(spark):
     assert {r.order_id: r._bad_reason for r in cleaned.quarantine.collect()} == {
         "B1": "neg_or_zero_qty", "B2": "neg_or_zero_price"}
     assert [r.quantity for r in cleaned.silver.collect()] == [9_000_000_000_000_000_000]
+
+
+def test_lines_are_dealt_out_once(spark):
+    """Copies and order ids are settled in one shuffle."""
+    tagged, _ = clean_lines(raw_frame(spark, raw_rows(GOLDEN_LINES)))
+    plan = silver_from_tagged(tagged)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_token_codes_of_many_cells_come_back(spark):
+    texts = ["NA", None, "7", "", "-1.#QNAN", "null", "x"] * 4
+    names = [f"c{i}" for i in range(len(texts))]
+    row = spark.createDataFrame([texts], ", ".join(f"{n} string" for n in names))
+    packed = row.select("*", *[pack.alias(f"_codes_{i}") for i, pack in enumerate(packed_codes(names))])
+    back = packed.select(*[delivered_text(missing_to_null(F.col(n)), unpacked_code(i)).alias(n) for i, n in enumerate(names)])
+    assert list(back.first()) == texts
