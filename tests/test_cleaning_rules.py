@@ -8,6 +8,7 @@ from ledgerline.functions.dates import parse_date8
 from ledgerline.functions.numbers import parse_number, round_half_up
 from ledgerline.operators.clean import clean_lines, silver_from_tagged
 from ledgerline.plans.layers import clean_raw
+from ledgerline.plans.lineage import placed_lines
 from tests.fixtures import FILE_1, FILE_2, GOLDEN_LINES, T0, T1, raw_frame, raw_rows
 
 
@@ -145,10 +146,11 @@ def test_numbers_beyond_their_type_go_to_quarantine(spark):
 
 
 def test_lines_are_dealt_out_once(spark):
-    """Copies and order ids are settled in one shuffle."""
-    tagged, _ = clean_lines(raw_frame(spark, raw_rows(GOLDEN_LINES)))
-    plan = silver_from_tagged(tagged)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    """Copies and order ids are settled in one shuffle, for the load as for the fate of every line."""
+    lines = raw_frame(spark, raw_rows(GOLDEN_LINES))
+    tagged, _ = clean_lines(lines)
+    for df in (silver_from_tagged(tagged), placed_lines(lines)):
+        assert df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
 def test_token_codes_of_many_cells_come_back(spark):
