@@ -17,7 +17,7 @@ from ledgerline.functions import rules as R
 from ledgerline.functions.cells import missing_to_null
 from ledgerline.functions.numbers import fits_double, fits_long
 from ledgerline.functions.rules import REASONS, reason_text
-from ledgerline.session import broadcast_if_small
+from ledgerline.session import broadcast_if_small, materialize
 
 _SCALE = float(1 << 30)
 
@@ -100,7 +100,8 @@ def inject_defects(lines: DataFrame, seed: int = 42, copy_rate: float = 0.02, de
     A defect breaks the one rule a line already breaks, if any; a line that
     already breaks two or more rules gets no defect line.  All output rows of a
     line come from two narrow ``explode`` steps over one pass of the input; the
-    only shuffle is the final reordering.
+    only shuffle is the final reordering.  A sort reads its input twice, first to
+    find its ranges, so the rows are stored before it.
     """
     cells = [F.col(c) for c in TEXT_COLUMNS]
     with_copy = lines.select(*TEXT_COLUMNS, F.explode(F.array(
@@ -122,6 +123,7 @@ def inject_defects(lines: DataFrame, seed: int = 42, copy_rate: float = 0.02, de
     same = F.struct(*[F.col(c) for c in TEXT_COLUMNS], F.col("kind"))
     rows = F.when(picked, F.array(same, defect)).otherwise(F.array(same))
     out = tagged.withColumn("_defect", choice).select(F.explode(rows).alias("r")).select("r.*")
+    out = materialize(lines.sparkSession, out, "defect-lines")
     return out.orderBy("source_file", uniform(seed, "order", "kind", *[F.col(c) for c in TEXT_COLUMNS]))
 
 
