@@ -10,7 +10,7 @@ from ledgerline.operators import classify as CL
 from ledgerline.operators.deliveries import unique_stored_lines
 from ledgerline.operators.forecast import forecast_next_week
 from ledgerline.plans.layers import clean_raw
-from ledgerline.session import broadcast_if_small
+from ledgerline.session import WorkTables, broadcast_if_small
 from ledgerline.sources.tables import read_table
 
 
@@ -55,8 +55,12 @@ def negative_quantity_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def return_vs_error_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labelled = labelled_lines(spark, tables_dir)
+    """Fitting reads its lines several times, so the few reviewed ones are stored first."""
+    work = WorkTables(spark, "reviewed")
+    labelled = work.save(labelled_lines(spark, tables_dir).select(
+        "source_file", "line_no", "quantity", "unit_price", "note", "verdict"), "lines")
     model = CL.fit(labelled.filter(~CL.holdout_fold(labelled)))
+    work.drop(labelled)
     return CL.score(model, negative_quantity_lines(spark, tables_dir))
 
 

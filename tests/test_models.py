@@ -89,6 +89,20 @@ def test_classifier_scores_every_negative_quantity_line(spark):
     assert scored.filter((F.col("p_return") < 0) | (F.col("p_return") > 1)).count() == 0
 
 
+def test_classifier_finds_its_reviewed_lines_once(spark, monkeypatch):
+    d = os.path.join(data_root(), "sf0.001")
+    reviewed = M.labelled_lines(spark, d).persist()
+    found = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        found.add(1)
+        return row
+
+    monkeypatch.setattr(M, "labelled_lines", lambda *_: spark.createDataFrame(reviewed.rdd.map(counted), reviewed.schema))
+    assert M.return_vs_error_classifier(spark, d).count() > 0
+    assert found.value == reviewed.count() > 0
+
+
 def test_forecast_matches_weekday_means(spark):
     d = os.path.join(data_root(), "sf0.001")
     silver = _silver(spark, d).toPandas()
