@@ -90,17 +90,21 @@ def test_classifier_scores_every_negative_quantity_line(spark):
 
 
 def test_classifier_finds_its_reviewed_lines_once(spark, monkeypatch):
-    d = os.path.join(data_root(), "sf0.001")
-    reviewed = M.labelled_lines(spark, d).persist()
+    # Made-up lines: returns carry a note, entry errors a large quantity.
+    rows = [("landing/sales_20250101.csv", n, "-1" if n % 2 else "-90", "100.0", "customer return" if n % 2 else None,
+             "return" if n % 2 else "entry_error") for n in range(60)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, quantity string, unit_price string, "
+                                        "note string, verdict string")
     found = spark.sparkContext.accumulator(0)
 
     def counted(row):
         found.add(1)
         return row
 
-    monkeypatch.setattr(M, "labelled_lines", lambda *_: spark.createDataFrame(reviewed.rdd.map(counted), reviewed.schema))
-    assert M.return_vs_error_classifier(spark, d).count() > 0
-    assert found.value == reviewed.count() > 0
+    monkeypatch.setattr(M, "labelled_lines", lambda *_: spark.createDataFrame(lines.rdd.map(counted), lines.schema))
+    monkeypatch.setattr(M, "negative_quantity_lines", lambda *_: lines.drop("verdict"))
+    scored = {r.line_no: r.predicted for r in M.return_vs_error_classifier(spark, "").collect()}
+    assert scored == {r[1]: r[5] for r in rows} and found.value == len(rows)
 
 
 def test_forecast_matches_weekday_means(spark):
