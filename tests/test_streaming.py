@@ -123,3 +123,15 @@ def test_hourly_counts_include_late_and_replayed_deliveries(spark, scratch):
     _land(spark, early, landing, 2)
     got = hourly_delivery_counts(spark, landing, os.path.join(scratch, "hourly")).collect()
     assert {(r.window_start, r.file_versions, r.lines) for r in got} == {(T0, 1, 13), (T1, 1, 4)}
+
+
+def test_staged_rows_are_published_without_a_second_shuffle(spark, scratch, monkeypatch):
+    gathered, by_partition = [], sinks.by_partition
+    monkeypatch.setattr(sinks, "by_partition", lambda df, column: gathered.append(column) or by_partition(df, column))
+    path, staging = os.path.join(scratch, "table"), os.path.join(scratch, "_staging")
+    rows = [(i, f"d{i % 3}" if i % 4 else None) for i in range(40)]
+    sinks.staged_replace(spark, spark.createDataFrame(rows, "n long, day string"), path, "day", staging)
+    sinks.staged_replace(spark, spark.createDataFrame([(99, "d1")], "n long, day string"), path, "day", staging)
+    assert gathered == ["day", "day"]
+    stored = {tuple(r) for r in sinks.read_table_dir(spark, path).collect()}
+    assert stored == {r for r in rows if r[1] != "d1"} | {(99, "d1")}
