@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.cells import delivered_text, missing_to_null, packed_codes, unpacked_code
 from ledgerline.functions.dates import parse_date8
 from ledgerline.functions.numbers import parse_number, round_half_up
+from ledgerline.operators import clean
 from ledgerline.operators.clean import clean_lines, silver_from_tagged
 from ledgerline.plans.layers import clean_raw
 from ledgerline.plans.lineage import placed_lines
@@ -153,6 +154,16 @@ def test_lines_are_dealt_out_once(spark):
         assert df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
+def test_cleaning_tasks_follow_the_size_of_the_input(spark, scratch, monkeypatch):
+    """Lines stay in as many partitions as the stored input needs, also under a folder name with a space."""
+    raw_frame(spark, raw_rows(GOLDEN_LINES)).write.parquet(f"{scratch}/two words")
+    stored = spark.read.parquet(f"{scratch}/two words")
+    monkeypatch.setattr(clean, "TASK_BYTES", 1)
+    tagged, _ = clean_lines(stored)
+    assert tagged.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert silver_from_tagged(tagged).count() == golden(spark).silver.count()
+
+
 def test_token_codes_of_many_cells_come_back(spark):
     texts = ["NA", None, "7", "", "-1.#QNAN", "null", "x"] * 4
     names = [f"c{i}" for i in range(len(texts))]
