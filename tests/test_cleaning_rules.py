@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.cells import delivered_text, missing_to_null, packed_codes, unpacked_code
 from ledgerline.functions.dates import parse_date8
+from ledgerline.functions.files import file_day
 from ledgerline.functions.numbers import parse_number, round_half_up
 from ledgerline.operators import clean
 from ledgerline.operators.clean import clean_lines, silver_from_tagged
@@ -171,3 +172,12 @@ def test_token_codes_of_many_cells_come_back(spark):
     packed = row.select("*", *[pack.alias(f"_codes_{i}") for i, pack in enumerate(packed_codes(names))])
     back = packed.select(*[delivered_text(missing_to_null(F.col(n)), unpacked_code(i)).alias(n) for i, n in enumerate(names)])
     assert list(back.first()) == texts
+
+
+def test_file_day_is_cut_out_without_searching_the_path(spark):
+    days = {"landing/feed_1/sales_20250103.csv": dt.date(2025, 1, 3), "sales_20240229.csv": dt.date(2024, 2, 29),
+            "sales_20250101.csv/sales_20250102.csv": dt.date(2025, 1, 2), "old_sales_20250101.csv": None, "sales_20250230.csv": None,
+            "sales_20250101.csv.tmp": None, "sales_20250101.csv/notes.csv": None, "": None, None: None}
+    found = spark.createDataFrame([(name,) for name in days], "name string").select("name", file_day(F.col("name")).alias("day"))
+    assert {r["name"]: r["day"] for r in found.collect()} == days
+    assert "regexp_extract" not in found._jdf.queryExecution().optimizedPlan().toString()
